@@ -6,8 +6,8 @@
   order equals numeric order, so range tests are plain string comparisons;
 * shared-prefix levels of a range, the bucket key of the prefix range join.
 
-All of it compiles to Catalyst expressions and higher-order functions, so it stays in
-the JVM and inside whole-stage code generation.
+All of it compiles to scalar Catalyst expressions, so it stays in the JVM and inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # \A and \z anchor at the true ends; Java's $ would also accept a trailing newline.
 CANONICAL_QUAD_RE = r"\A" + _OCTET + r"(\." + _OCTET + r"){3}\z"
-_HEX_GROUP_RE = r"\A[0-9A-Fa-f]{1,4}\z"
 _V6_QUAD_TAIL_RE = r"\A(.*:)(" + _OCTET + r"(\." + _OCTET + r"){3})\z"
 
 # Shared-prefix levels of the IPv6 cascade, in hex characters, narrowest first.
@@ -93,9 +92,11 @@ def _quad_tail_to_groups(quad: Column) -> Column:
     return F.concat(F.lower(F.hex(g1)), F.lit(":"), F.lower(F.hex(g2)))
 
 
-def _groups(text: Column) -> Column:
-    """Split a '::'-free run of groups; empty text is no group at all."""
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ":", -1))
+_FULL_V6_RE = r"\A([0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\z"
+
+
+def _count(text: Column, sub: str) -> Column:
+    return ((F.length(text) - F.length(F.replace(text, F.lit(sub), F.lit("")))) / F.lit(len(sub))).cast("int")
 
 
 def ipv6_hex(c: Column | str) -> Column:
@@ -104,32 +105,30 @@ def ipv6_hex(c: Column | str) -> Column:
     Accepts letters in any case, at most one '::' standing for one or more zero groups,
     1-4 hex digits per group, and a final dotted-quad IPv4 tail worth two groups. Text with
     a '%' zone suffix, spaces, empty groups, nine groups or two '::' gives NULL.
+
+    Only scalar string built-ins are used (no lambdas), so the whole expression compiles
+    into generated code: the tail is rewritten to two hex groups, the '::' gap is expanded
+    with repeat('0:', missing), and the eight-group result is checked by one pattern.
     """
     c = _col(c)
     quad = F.regexp_extract(c, _V6_QUAD_TAIL_RE, 2)
-    head = F.regexp_extract(c, _V6_QUAD_TAIL_RE, 1)
-    text = F.when(quad != "", F.concat(head, _quad_tail_to_groups(quad))).otherwise(c)
-    parts = F.split(text, "::", -1)
-    n_parts = F.size(parts)
-    left = _groups(parts.getItem(0))
-    right = _groups(F.when(n_parts == 2, parts.getItem(1)).otherwise(F.lit("")))
-    n_given = F.size(left) + F.size(right)
-    filled = F.when(
-        n_parts == 2,
-        F.concat(left, F.array_repeat(F.lit("0"), F.lit(8) - n_given), right),
-    ).otherwise(left)
-    groups_ok = F.forall(filled, lambda g: g.rlike(_HEX_GROUP_RE))
-    shape_ok = F.when(n_parts == 2, n_given <= 7).otherwise((n_parts == 1) & (n_given == 8))
-    hex_text = F.upper(F.array_join(F.transform(filled, lambda g: F.lpad(g, 4, "0")), ""))
-    valid = (
-        c.isNotNull()
-        & ~c.contains("%")
-        & (n_parts <= 2)
-        & shape_ok
-        & (F.size(filled) == 8)
-        & groups_ok
+    text = F.when(quad != "", F.concat(c.substr(F.lit(1), F.length(c) - F.length(quad)), _quad_tail_to_groups(quad))).otherwise(c)
+    colons = _count(text, ":")
+    starts, ends = text.startswith("::"), text.endswith("::")
+    given = colons - F.when(starts, 1).otherwise(0) - F.when(ends, 1).otherwise(0)
+    missing = F.lit(8) - given
+    full = (
+        F.when(text == "::", F.lit("0:0:0:0:0:0:0:0"))
+        .when(starts, F.concat(F.repeat(F.lit("0:"), missing), text.substr(F.lit(3), F.length(text))))
+        .when(ends, F.concat(text.substr(F.lit(1), F.length(text) - 2), F.repeat(F.lit(":0"), missing)))
+        .otherwise(F.replace(text, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), missing))))
     )
-    return F.when(F.coalesce(valid, F.lit(False)), hex_text)
+    double = _count(text, "::")
+    full = F.when(double == 0, text).when((double == 1) & ~text.contains(":::") & (missing >= 1), full)
+    g = F.split(full, ":")
+    hex_text = F.upper(F.concat(*[F.lpad(g.getItem(i), 4, "0") for i in range(8)]))
+    valid = c.isNotNull() & ~c.contains("%") & F.coalesce(full.rlike(_FULL_V6_RE), F.lit(False))
+    return F.when(valid, hex_text)
 
 
 def shared_prefix_level(start_hex: Column | str, end_hex: Column | str, levels=IPV6_LEVELS) -> Column:

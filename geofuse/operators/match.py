@@ -246,13 +246,15 @@ def unmatched_keys(keys: DataFrame, builds: DataFrame, build_dates: DataFrame) -
 
 def unmatched_rows(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
     """Lookup rows without any match in match_all, with the first applicable reason."""
-    flagged = unmatched_keys(lookup_keys(lookups), builds, build_dates)
+    keys = lookup_keys(lookups)
+    flagged = unmatched_keys(keys, builds, build_dates)
     # NULL never equals NULL in a join, so both sides join on encoded keys that keep
-    # NULL addresses and NULL dates as values of their own.
+    # NULL addresses and NULL dates as values of their own. Hot addresses come from the
+    # lookup-key counts already computed for matching.
     lk = _null_safe_key(with_event_date(lookups))
-    fk = _null_safe_key(flagged).drop(*KEY)
-    hot = hot_keys(fk, ["_ipk"], HOT_SHARE, counted="n")
-    out = salted_join(lk, fk.drop("n"), ["_ipk", "_dk"], hot, spread_cols=lookups.columns)
+    fk = _null_safe_key(flagged).drop(*KEY, "n")
+    hot = hot_keys(_null_safe_key(keys), ["_ipk"], HOT_SHARE, counted="n")
+    out = salted_join(lk, fk, ["_ipk", "_dk"], hot, spread_cols=lookups.columns)
     return out.select("row_id", "ip_address", "event_ts", "reason")
 
 
