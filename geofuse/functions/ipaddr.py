@@ -150,3 +150,37 @@ def ipv4_block24(c: Column | str) -> Column:
     """The /24 block of a canonical dotted quad as 'a.b.c.0/24'."""
     c = _col(c)
     return F.concat(F.regexp_extract(c, r"\A(\d+\.\d+\.\d+)\.\d+\z", 1), F.lit(".0/24"))
+
+
+def with_ipv6_hex(df, src: str, out: str):
+    """df plus column `out` = ipv6_hex(src), computed in stages so no piece runs twice.
+
+    As one expression the pieces of `ipv6_hex` are inlined into each other and the
+    regex and gap expansion are evaluated several times per row. Here every stage is its
+    own projection over the previous one's columns, so each runs once per row.
+    """
+    src_c = F.col(src)
+    q = F.col("_v6_q")
+    t = F.col("_v6_t")
+    f = F.col("_v6_f")
+    g = F.col("_v6_g")
+    starts, ends = t.startswith("::"), t.endswith("::")
+    df = df.withColumn("_v6_q", F.regexp_extract(src_c, _V6_QUAD_TAIL_RE, 2))
+    df = df.withColumn(
+        "_v6_t",
+        F.when(q != "", F.concat(src_c.substr(F.lit(1), F.length(src_c) - F.length(q)), _quad_tail_to_groups(q))).otherwise(src_c),
+    )
+    df = df.withColumn("_v6_m", F.lit(8) - (_count(t, ":") - F.when(starts, 1).otherwise(0) - F.when(ends, 1).otherwise(0)))
+    missing = F.col("_v6_m")
+    expanded = (
+        F.when(t == "::", F.lit("0:0:0:0:0:0:0:0"))
+        .when(starts, F.concat(F.repeat(F.lit("0:"), missing), t.substr(F.lit(3), F.length(t))))
+        .when(ends, F.concat(t.substr(F.lit(1), F.length(t) - 2), F.repeat(F.lit(":0"), missing)))
+        .otherwise(F.replace(t, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), missing))))
+    )
+    double = _count(t, "::")
+    df = df.withColumn("_v6_f", F.when(double == 0, t).when((double == 1) & ~t.contains(":::") & (missing >= 1), expanded))
+    df = df.withColumn("_v6_g", F.split(f, ":"))
+    ok = src_c.isNotNull() & ~src_c.contains("%") & F.coalesce(f.rlike(_FULL_V6_RE), F.lit(False))
+    hex_text = F.upper(F.concat(*[F.lpad(g.getItem(i), 4, "0") for i in range(8)]))
+    return df.withColumn(out, F.when(ok, hex_text)).drop("_v6_q", "_v6_t", "_v6_m", "_v6_f", "_v6_g")

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from geofuse.functions.ipaddr import (
     ipv4_hex,
-    ipv6_hex,
     is_canonical_ipv4,
+    with_ipv6_hex,
 )
 from geofuse.functions.timeconv import utc_date_from_ntz
 from geofuse.operators.dictionary import explode_ipv4, v4_ranges, v6_ranges
@@ -119,11 +119,8 @@ def _v4_keys(keys: DataFrame) -> DataFrame:
 
 
 def _v6_keys(keys: DataFrame) -> DataFrame:
-    return (
-        keys.filter(F.col("event_date").isNotNull() & F.col("ip_address").contains(":"))
-        .withColumn("v", ipv6_hex("ip_address"))
-        .filter(F.col("v").isNotNull())
-    )
+    k6 = keys.filter(F.col("event_date").isNotNull() & F.col("ip_address").contains(":"))
+    return with_ipv6_hex(k6, "ip_address", "v").filter(F.col("v").isNotNull())
 
 
 # ---------------------------------------------------------------- key-level matches
@@ -212,9 +209,13 @@ def match_all(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame, sco
 # ---------------------------------------------------------------- outcomes and side outputs
 
 
-def invalid_address(ip) -> "F.Column":
-    ip = F.col(ip) if isinstance(ip, str) else ip
-    return F.when(ip.contains(":"), ipv6_hex(ip).isNull()).otherwise(~is_canonical_ipv4(ip))
+def with_invalid_flag(keys: DataFrame) -> DataFrame:
+    """Adds `_invalid`: ':' text that does not parse as IPv6, or other text that is not a canonical quad."""
+    ip = F.col("ip_address")
+    parsed = with_ipv6_hex(keys, "ip_address", "_hex")
+    return parsed.withColumn(
+        "_invalid", F.when(ip.contains(":"), F.col("_hex").isNull()).otherwise(~is_canonical_ipv4(ip))
+    ).drop("_hex")
 
 
 def _matched_keys(keys: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
@@ -229,13 +230,13 @@ def unmatched_keys(keys: DataFrame, builds: DataFrame, build_dates: DataFrame) -
     """
     srv = serving(build_dates)
     return (
-        keys.join(_matched_keys(keys, builds, build_dates), KEY, "left")
+        with_invalid_flag(keys.join(_matched_keys(keys, builds, build_dates), KEY, "left"))
         .join(srv.dates().withColumn("_served", F.lit(True)), "event_date", "left")
         .withColumn(
             "reason",
             F.when(F.col("ip_address").isNull(), "null_ip")
             .when(F.col("event_date").isNull(), "null_ts")
-            .when(invalid_address("ip_address"), "invalid")
+            .when(F.col("_invalid"), "invalid")
             .when(F.col("_served").isNull(), "no_build")
             .when(F.col("m").isNull(), "no_range"),
         )
@@ -270,14 +271,11 @@ def outcome_counts(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame
     keys = lookup_keys(lookups)
     outcome = (
         F.when(F.col("m").isNotNull(), "matched")
-        .when(
-            F.col("ip_address").isNull() | F.col("event_date").isNull() | invalid_address("ip_address"),
-            "invalid",
-        )
+        .when(F.col("ip_address").isNull() | F.col("event_date").isNull() | F.col("_invalid"), "invalid")
         .otherwise("unmatched")
     )
     return (
-        keys.join(_matched_keys(keys, builds, build_dates), KEY, "left")
+        with_invalid_flag(keys.join(_matched_keys(keys, builds, build_dates), KEY, "left"))
         .groupBy(outcome.alias("outcome"))
         .agg(F.sum("n").cast("bigint").alias("rows"))
         .filter(F.col("rows") > 0)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geofuse.functions.ipaddr import ip_family, ipv4_block24, ipv6_hex, is_canonical_ipv4
+from geofuse.functions.ipaddr import ip_family, ipv4_block24, is_canonical_ipv4, with_ipv6_hex
 from geofuse.functions.timeconv import (
     epoch_seconds_from_ms,
     floor_div,
@@ -31,12 +31,8 @@ def ip_family_of(lookups: DataFrame) -> DataFrame:
 
 def ipv6_hex_of(lookups: DataFrame) -> DataFrame:
     """Distinct IPv6-looking address texts with their 32-hex form (NULL when invalid)."""
-    return (
-        lookups.select("ip_address")
-        .filter(F.col("ip_address").contains(":"))
-        .distinct()
-        .withColumn("ip_hex", ipv6_hex("ip_address"))
-    )
+    distinct = lookups.select("ip_address").filter(F.col("ip_address").contains(":")).distinct()
+    return with_ipv6_hex(distinct, "ip_address", "ip_hex")
 
 
 def ts_normalize(lookups: DataFrame) -> DataFrame:
