@@ -25,6 +25,9 @@ from geofuse.llm.frames import add_from_text
 #: Pages whose texts fill the labelled pages, chosen by a hash of the address, and labelled pages made from them.
 SAMPLE_PAGES, LABELLED_PAGES = 100, 600
 
+#: Texts of several lengths that labelled pages hold besides, for samples with hardly any text.
+FILLING = [" ".join(["Word", *["word"] * n]) + "." * (n > 4) for n in (0, 1, 3, 7, 15, 30, 60)]
+
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
@@ -162,7 +165,8 @@ def labelled_pages(texts: list[str], number: int, seed: int = 3) -> list[list[Bl
                 body.append(other(pick.choice(["advert", "aside", "share", "form", "notice"])))
         if pick.random() < 0.2:
             body.append(other("comments"))
-        before = [other(k) for k in ("notice", "header", "nav", "advert", "form", "aside") if pick.random() < 0.5]
+        some_before = pick.choice([0, 0.5, 0.5])  # a third of the pages begin with their article
+        before = [other(k) for k in ("notice", "header", "nav", "advert", "form", "aside") if pick.random() < some_before]
         after = [other(k) for k in ("share", "comments", "aside", "form", "advert", "notice", "footer") if pick.random() < 0.5]
         pick.shuffle(before)
         pages.append(read_blocks(f"<body>{''.join(before)}<{tag}{names}>{''.join(body)}</{tag}>{''.join(after)}</body>"))
@@ -238,7 +242,7 @@ def train(pages: DataFrame) -> Chain:
     """Fit to labelled pages that are filled with the texts of at most SAMPLE_PAGES rows of column html."""
     rows = pages.filter("html is not null").select("html").orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
     texts = [b.text for r in rows for b in read_blocks(r["html"])]
-    return fit(labelled_pages(texts or ["No text."], LABELLED_PAGES))
+    return fit(labelled_pages(texts + FILLING, LABELLED_PAGES))
 
 
 def extract(pages: DataFrame, chain: Chain) -> DataFrame:
