@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from geofuse.llm.components import components
 from geofuse.llm.frames import add_from_text, stored
 
-SEGMENT_BITS = 4
+#: Wider segments make fewer cells to visit, but with many fingerprints more of them meet by chance.
+SEGMENT_BITS = 3
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 
 
@@ -68,11 +69,11 @@ def _flips() -> Column:
 
 def _grid(bits: int) -> tuple[Column, list[int]]:
     """The cell of column `fingerprint` for segments of so many bits, as a number, and what steps to it and its neighbours add."""
-    value, segments = F.col("fingerprint"), range(64 // bits)
-    room = (bits + 2).bit_length()  # with a step to either side, a count takes bits + 3 values
-    counts = [F.bit_count(F.shiftrightunsigned(value, k * bits).bitwiseAND(F.lit((1 << bits) - 1))) + 1 for k in segments]
-    cell = reduce(add, (F.shiftleft(c.cast("long"), k * room) for k, c in enumerate(counts)))
-    return cell, [0, *(s << (k * room) for k in segments for s in (1, -1))]
+    places = range(0, 64, bits)
+    base = bits + 3  # with a step to either side, a count takes so many values
+    counts = [F.bit_count(F.shiftrightunsigned("fingerprint", at).bitwiseAND(F.lit((1 << bits) - 1))) + 1 for at in places]
+    cell = reduce(add, (c * F.lit(base**k).cast("long") for k, c in enumerate(counts)))
+    return cell, [0, *(step * base**k for k in range(len(places)) for step in (1, -1))]
 
 
 def links(prints: DataFrame) -> DataFrame:
