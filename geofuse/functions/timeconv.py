@@ -29,9 +29,12 @@ def floor_div(x: Column, d: int) -> Column:
 def ntz_epoch_micros(c: Column | str) -> Column:
     """Microseconds from the epoch to a TIMESTAMP_NTZ value read as a UTC wall clock.
 
-    timestampdiff between two NTZ values is exact and ignores the session zone.
+    Put together from the date and the time fields, which no session zone touches; timestampdiff
+    goes through the zoned type and is an hour off where that zone's clocks change.
     """
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c).cast("timestamp_ntz"))
+    c = _col(c).cast("timestamp_ntz")
+    minutes = (F.unix_date(c.cast("date")).cast("bigint") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
 
 
 def epoch_seconds_from_ntz(c: Column | str) -> Column:

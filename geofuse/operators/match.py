@@ -38,9 +38,12 @@ from geofuse.functions.timeconv import utc_date_from_ntz
 from geofuse.operators.dictionary import explode_ipv4, v4_ranges, v6_ranges
 from geofuse.operators.rangejoin import level_counts, prefix_range_join
 from geofuse.operators.skew import HOT_SHARE, fits, hot_keys, salted_join
+from geofuse.sources.store import kept
 from geofuse.sources.tables import DICTIONARY_COLUMNS
 
 KEY = ["ip_address", "event_date"]
+#: What spreads the rows of a hot address over tasks; more columns would have to be read.
+SPREAD = ["row_id", "event_ts"]
 # Serving days are one row per (build, day): about 7 per weekly build.
 MAX_SERVING_DAYS = 1_000_000
 MATCH_COLUMNS = [
@@ -108,19 +111,23 @@ def relevant_builds(lookups: DataFrame, builds: DataFrame, build_dates: DataFram
 
 
 def lookup_keys(lookups: DataFrame) -> DataFrame:
-    """(ip_address, event_date, n) over all lookups, NULL addresses and times included."""
-    return with_event_date(lookups).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    """(ip_address, event_date, n) over all lookups, NULL addresses and times included; _v6 is the parsed IPv6 address.
+
+    Kept as a table: all steps of a match read it instead of the lookups, and each address is parsed once.
+    """
+    keys = with_event_date(lookups).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    return kept(with_ipv6_hex(keys, "ip_address", "_v6"), "lookup-keys")
 
 
 def _v4_keys(keys: DataFrame) -> DataFrame:
-    return keys.filter(
+    return keys.drop("_v6").filter(
         F.col("event_date").isNotNull() & ~F.col("ip_address").contains(":") & is_canonical_ipv4("ip_address")
     )
 
 
 def _v6_keys(keys: DataFrame) -> DataFrame:
-    k6 = keys.filter(F.col("event_date").isNotNull() & F.col("ip_address").contains(":"))
-    return with_ipv6_hex(k6, "ip_address", "v").filter(F.col("v").isNotNull())
+    k6 = keys.filter(F.col("event_date").isNotNull() & F.col("ip_address").contains(":") & F.col("_v6").isNotNull())
+    return k6.withColumnRenamed("_v6", "v")
 
 
 # ---------------------------------------------------------------- key-level matches
@@ -177,7 +184,7 @@ def expand(lookups: DataFrame, matches: DataFrame, keys: DataFrame, share: float
     """Join key-level matches back to every lookup row with that (address, date)."""
     lk = with_event_date(lookups).filter(F.col("event_date").isNotNull() & F.col("ip_address").isNotNull())
     hot = hot_keys(keys, ["ip_address"], share, counted="n")
-    return salted_join(lk, matches.drop("n"), KEY, hot, spread_cols=lk.columns)
+    return salted_join(lk, matches.drop("n"), KEY, hot, spread_cols=SPREAD)
 
 
 def match_ipv4(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame, method: str = "exploded") -> DataFrame:
@@ -212,10 +219,7 @@ def match_all(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame, sco
 def with_invalid_flag(keys: DataFrame) -> DataFrame:
     """Adds `_invalid`: ':' text that does not parse as IPv6, or other text that is not a canonical quad."""
     ip = F.col("ip_address")
-    parsed = with_ipv6_hex(keys, "ip_address", "_hex")
-    return parsed.withColumn(
-        "_invalid", F.when(ip.contains(":"), F.col("_hex").isNull()).otherwise(~is_canonical_ipv4(ip))
-    ).drop("_hex")
+    return keys.withColumn("_invalid", F.when(ip.contains(":"), F.col("_v6").isNull()).otherwise(~is_canonical_ipv4(ip)))
 
 
 def _matched_keys(keys: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
@@ -255,7 +259,7 @@ def unmatched_rows(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame
     lk = _null_safe_key(with_event_date(lookups))
     fk = _null_safe_key(flagged).drop(*KEY, "n")
     hot = hot_keys(_null_safe_key(keys), ["_ipk"], HOT_SHARE, counted="n")
-    out = salted_join(lk, fk, ["_ipk", "_dk"], hot, spread_cols=lookups.columns)
+    out = salted_join(lk, fk, ["_ipk", "_dk"], hot, spread_cols=SPREAD)
     return out.select("row_id", "ip_address", "event_ts", "reason")
 
 

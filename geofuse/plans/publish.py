@@ -52,7 +52,7 @@ def publish_dictionary(builds: DataFrame, build_dates: DataFrame, root: str) ->
     <root>/build_dates. Returns the published IPv6 rows.
     """
     tagged = D.validate_dictionary(builds, build_dates)
-    tagged.filter(F.col("reason").isNotNull()).write.mode("append").parquet(f"{root}/quarantine")
+    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     valid = tagged.filter(F.col("reason").isNull()).drop("reason").distinct()
     v6 = D.v6_ranges(valid.filter(F.col("start_ip").contains(":"))).select(
         "build_dt", "start_ip", "end_ip", F.col("lo").alias("start_hex"), F.col("hi").alias("end_hex"),
@@ -98,15 +98,15 @@ def daily_enrich_window(
     matches = M.v4_matches(keys, builds, build_dates, "ranges").unionByName(
         M.v6_matches(keys, builds, build_dates, "ip_build").drop("lvl")
     )
-    out = M.expand(todays, matches, keys).select(*STREAM_COLUMNS).withColumn("received_date", F.lit(day))
-    store.replace_partitions(out, out_path, ["received_date"])
-    n = spark.read.parquet(out_path).filter(F.col("received_date") == F.lit(day)).count()
+    out = M.expand(todays, matches, keys).select(*STREAM_COLUMNS)
+    written = store.replace_partition(out, out_path, "received_date", day)
+    n = written.count()
     H.record_job(
         spark, log_root,
         H.JobRun(f"daily-{day.isoformat()}-{dt.datetime.now().strftime('%H%M%S%f')}", "ENCRYPT", dt.datetime.now(),
                  "SUCCESS", todays.count(), n, n, None, None, "ip_lookups", out_path),
     )
-    return spark.read.parquet(out_path).filter(F.col("received_date") == F.lit(day)).select(*STREAM_COLUMNS)
+    return written
 
 
 # ---------------------------------------------------------------- (spark, base) entry points

@@ -18,6 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geofuse.session import fresh_dir
+
 SUCCESS = "_SUCCESS"
 
 
@@ -63,6 +65,19 @@ def replace(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """df from a table written once, so that several readers don't each compute it.
+
+    Without a shared folder for it, df stays as it is.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    path = fresh_dir(spark, "kept", name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, root: str, name: str) -> str:
     """Append rows to the current version (creating the table when it has none)."""
     spark = df.sparkSession
@@ -73,6 +88,13 @@ def append(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> DataFrame:
+    """Replace the folder of one partition, also by no rows at all, and read it back."""
+    folder = f"{path}/{column}={value}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in df under a partitioned folder."""
     (

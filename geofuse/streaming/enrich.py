@@ -6,7 +6,7 @@ cascade scope, whose result for a row does not depend on which other rows share
 so the union over batches equals the batch job over the whole table.
 
 Exactly once: the batch's matches and its counts are written to partitions named by the
-batch id with dynamic partition overwrite. If the query stops after writing but before
+batch id, each replaced as a whole. If the query stops after writing but before
 committing, the restart replays the same batch id and overwrites the same partitions, so
 nothing is lost or counted twice. Progress lives in the checkpoint folder.
 """
@@ -34,17 +34,16 @@ def enrich_batch(batch: DataFrame, builds: DataFrame, build_dates: DataFrame) ->
 
 def _batch_writer(builds: DataFrame, build_dates: DataFrame, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        matched = enrich_batch(batch, builds, build_dates).withColumn("batch_id", F.lit(batch_id))
-        store.replace_partitions(matched, f"{out}/matches", ["batch_id"])
-        written = batch.sparkSession.read.parquet(f"{out}/matches").filter(F.col("batch_id") == batch_id)
+        matched = enrich_batch(batch, builds, build_dates)
+        written = store.replace_partition(matched, f"{out}/matches", "batch_id", batch_id)
         tiers = written.groupBy("build_dt", F.coalesce(F.col("tier"), F.lit("T0")).alias("tier")).agg(
             F.count(F.lit(1)).alias("hits")
         )
-        store.replace_partitions(tiers.withColumn("batch_id", F.lit(batch_id)), f"{out}/tier_hits", ["batch_id"])
+        store.replace_partition(tiers, f"{out}/tier_hits", "batch_id", batch_id)
         counts = batch.agg(F.count(F.lit(1)).alias("rows_in")).join(
             written.agg(F.count(F.lit(1)).alias("rows_matched")), how="inner", on=F.lit(True)
         )
-        store.replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)), f"{out}/batch_counts", ["batch_id"])
+        store.replace_partition(counts, f"{out}/batch_counts", "batch_id", batch_id)
 
     return write
 
