@@ -82,7 +82,9 @@ def links(prints: DataFrame) -> DataFrame:
     prints: distinct values in column fingerprint.
     """
     cell, steps = _grid(SEGMENT_BITS)
-    stepped = prints.select("fingerprint", cell.alias("own"), F.explode(F.array(*map(F.lit, steps))).alias("step"))
+    # Stored, as the optimizer would otherwise compute a fingerprint's cell anew for each of its steps.
+    owned = stored(prints.select("fingerprint", cell.alias("own")), "grid-cells")
+    stepped = owned.select("fingerprint", "own", F.explode(F.array(*map(F.lit, steps))).alias("step"))
     visits = stepped.select("fingerprint", (F.col("own") + F.col("step")).alias("cell"))
     met = visits.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).filter("a <> b")
     near = stored(visits.join(met.select("cell"), "cell", "left_semi").select("fingerprint").distinct(), "near-fingerprints")
