@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import base64
 import binascii
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -149,15 +151,10 @@ def poly_seed(key_str: str) -> int:
 def poly_hash(value: Column | str, key_str: str) -> Column:
     """(Σ byte_i · prime_i over 21 zero-padded ASCII bytes) XOR seed, masked to 63 bits, as text."""
     v = _col(value)
-    primes = F.array(*[F.lit(p) for p in POLY_PRIMES])
 
-    def byte_at(i: Column) -> Column:
-        code = F.ascii(v.substr(i, F.lit(1)))
-        return F.when(code > 127, F.lit(63)).otherwise(code).cast("bigint")
+    def term(nth: int, prime: int) -> Column:
+        code = F.ascii(F.substring(v, nth, 1))
+        return F.when(code > 127, 63).otherwise(code) * prime
 
-    total = F.aggregate(
-        F.transform(F.sequence(F.lit(1), F.lit(21)), lambda i: byte_at(i) * primes[i - 1].cast("bigint")),
-        F.lit(0).cast("bigint"),
-        lambda acc, x: acc + x,
-    )
+    total = reduce(add, (term(i, p) for i, p in enumerate(POLY_PRIMES, 1))).cast("bigint")
     return F.when(v.isNotNull(), total.bitwiseXOR(F.lit(poly_seed(key_str))).bitwiseAND(F.lit(MASK63)).cast("string"))

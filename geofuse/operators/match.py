@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geofuse.functions.ipaddr import (
@@ -110,12 +110,14 @@ def relevant_builds(lookups: DataFrame, builds: DataFrame, build_dates: DataFram
 # ---------------------------------------------------------------- keys
 
 
-def lookup_keys(lookups: DataFrame) -> DataFrame:
+def lookup_keys(lookups: DataFrame, *more: Column) -> DataFrame:
     """(ip_address, event_date, n) over all lookups, NULL addresses and times included; _v6 is the parsed IPv6 address.
 
+    more: further aggregates of a key's lookups.
+
     Kept as a table: all steps of a match read it instead of the lookups, and each address is parsed once.
     """
-    keys = with_event_date(lookups).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    keys = with_event_date(lookups).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), *more)
     return kept(with_ipv6_hex(keys, "ip_address", "_v6"), "lookup-keys")
 
 

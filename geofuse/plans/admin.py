@@ -36,6 +36,10 @@ def entitled_columns(spark: SparkSession, base: str, op: str = "encrypt") -> Dat
     return E.entitled_columns(T.app_config(spark, base), op)
 
 
+def license_gate(spark: SparkSession, base: str) -> DataFrame:
+    return E.license_gate(T.app_config(spark, base))
+
+
 def mask_license_json(spark: SparkSession, base: str) -> DataFrame:
     return E.mask_license_json(T.license_responses(spark, base))
 

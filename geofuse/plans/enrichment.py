@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geofuse.operators import dictionary as D
+from geofuse.operators import insights as I
 from geofuse.operators import match as M
 from geofuse.operators import profile as P
+from geofuse.operators import views as V
 from geofuse.sources import tables as T
 
 
@@ -43,6 +45,31 @@ def match_all(spark: SparkSession, base: str) -> DataFrame:
     return M.match_all(*_three(spark, base))
 
 
+def one_location_per_event(spark: SparkSession, base: str) -> DataFrame:
+    """Exactly one row for each event, with the best location of its newest version."""
+    return I.one_location_per_event(*_three(spark, base))
+
+
+def enrichment_latency_by_build(spark: SparkSession, base: str) -> DataFrame:
+    """How soon each build is first used."""
+    return I.enrichment_latency_by_build(*_three(spark, base))
+
+
+def location_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Locations per week: all, new ones, and those seen the week before."""
+    return I.location_reach(*_three(spark, base))
+
+
+def dictionary_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """The weekly dictionaries as a history of each range's locations."""
+    return I.dictionary_intervals(T.ip_builds(spark, base))
+
+
+def dictionary_views(spark: SparkSession, base: str) -> DataFrame:
+    """Create the named dictionary views, and report what each holds."""
+    return V.view_spans(T.ip_builds(spark, base), T.build_dates(spark, base))
+
+
 def join_build_date(spark: SparkSession, base: str) -> DataFrame:
     return M.join_build_date(T.ip_lookups(spark, base), T.build_dates(spark, base))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geofuse.operators import dictionary as D
 from geofuse.operators import history as H
 from geofuse.operators import match as M
+from geofuse.operators.codec_jobs import rotate_keys
 from geofuse.plans.jobs import output_table_name
 from geofuse.session import fresh_dir
 from geofuse.sources import store
@@ -65,6 +66,16 @@ def publish_dictionary(builds: DataFrame, build_dates: DataFrame, root: str) ->
     return builds.sparkSession.read.parquet(f"{root}/v6_ranges").select(*v6.columns)
 
 
+def rotate_dictionary(spark: SparkSession, path: str, old_key: bytes, new_key: bytes) -> DataFrame:
+    """Re-encrypt the stored ids of a dictionary laid out by build, in place.
+
+    New rows are staged first, and then each build's folder is replaced as a whole: if the job fails
+    while it works, the old rows stay.
+    """
+    store.replace_partitions(rotate_keys(spark.read.parquet(path), old_key, new_key), path, ["build_dt"])
+    return spark.read.parquet(path)
+
+
 def reload_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Replace the dictionary and dates tables under root from the source tables; report row counts."""
     store.replace(T.ip_builds(spark, base), root, "ip_builds")
