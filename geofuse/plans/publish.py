@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geofuse.functions.timeconv import epoch_seconds_from_ntz
 from geofuse.operators import dictionary as D
 from geofuse.operators import history as H
 from geofuse.operators import match as M
 from geofuse.operators.codec_jobs import rotate_keys
-from geofuse.plans.jobs import output_table_name
+from geofuse.plans.jobs import canonical_lookups, output_table_name
 from geofuse.session import fresh_dir
 from geofuse.sources import store
 from geofuse.sources import tables as T
@@ -25,6 +26,12 @@ from geofuse.sources import tables as T
 STREAM_COLUMNS = ["row_id", "ip_address", "event_ts", "build_dt", "start_ip", "end_ip", "tier", "enc_location_id"]
 
 
+V6_COLUMNS = ["build_dt", "start_ip", "end_ip", "start_hex", "end_hex", "tier", "enc_location_id", "lvl", "pfx"]
+#: What a published range says about its location.
+PLACE = ["country", "country_code", "region_name", "region_code", "city", "city_code", "postal_code", "horizontal_accuracy"]
+TYPES = {"build_dt": "date", "lvl": "int", "horizontal_accuracy": "bigint"}
+
+
 def layout_dictionary(builds: DataFrame, path: str) -> None:
     """Write the dictionary partitioned by build, rows sorted by hex start then start text.
 
@@ -46,24 +53,50 @@ def read_layout(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
 
 
 def publish_dictionary(builds: DataFrame, build_dates: DataFrame, root: str) -> DataFrame:
-    """Validate, quarantine, and publish the IPv6 ranges with levels and the exploded IPv4 table.
+    """Validate, quarantine, and publish the ranges of both families and the exploded IPv4 table.
 
-    Writes <root>/quarantine (tagged rows), <root>/v6_ranges and <root>/v4_exploded
-    (partitioned by build_dt, only the published builds overwritten) and
+    Writes <root>/quarantine (tagged rows), <root>/v6_ranges (with levels), <root>/v4_ranges and
+    <root>/v4_exploded (partitioned by build_dt, only the published builds overwritten) and
     <root>/build_dates. Returns the published IPv6 rows.
     """
-    tagged = D.validate_dictionary(builds, build_dates)
+    tagged = store.kept(D.validate_dictionary(builds, build_dates), "tagged-dictionary")
     tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason").distinct()
-    v6 = D.v6_ranges(valid.filter(F.col("start_ip").contains(":"))).select(
-        "build_dt", "start_ip", "end_ip", F.col("lo").alias("start_hex"), F.col("hi").alias("end_hex"),
-        "tier", "enc_location_id", "lvl", "pfx",
-    )
-    store.replace_partitions(v6, f"{root}/v6_ranges", ["build_dt"])
-    exploded = D.explode_ipv4(valid.filter(~F.col("start_ip").contains(":")))
-    store.replace_partitions(exploded, f"{root}/v4_exploded", ["build_dt"])
+    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
+    v6 = D.v6_ranges(valid).withColumnsRenamed({"lo": "start_hex", "hi": "end_hex"})
+    store.replace_partitions(v6.select(*V6_COLUMNS, *PLACE), f"{root}/v6_ranges", ["build_dt"])
+    v4 = valid.filter(~F.col("start_ip").contains(":"))
+    store.replace_partitions(v4, f"{root}/v4_ranges", ["build_dt"])
+    store.replace_partitions(D.explode_ipv4(v4), f"{root}/v4_exploded", ["build_dt"])
     build_dates.write.mode("overwrite").parquet(f"{root}/build_dates")
-    return builds.sparkSession.read.parquet(f"{root}/v6_ranges").select(*v6.columns)
+    return _published(builds.sparkSession, f"{root}/v6_ranges", V6_COLUMNS)
+
+
+def _published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Columns of a published table, which may have no rows and so no files to tell their types."""
+    return spark.read.schema(", ".join(f"{c} {TYPES.get(c, 'string')}" for c in columns)).parquet(path).select(*columns)
+
+
+def published_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The published ranges of both families, in the form that matching reads."""
+    v6 = _published(spark, f"{root}/v6_ranges", [*V6_COLUMNS, *PLACE])
+    v6 = v6.withColumnsRenamed({"start_hex": "start_ip_int_hex", "end_hex": "end_ip_int_hex"}).select(*T.DICTIONARY_COLUMNS)
+    return _published(spark, f"{root}/v4_ranges", T.DICTIONARY_COLUMNS).unionByName(v6)
+
+
+def enrich_published(
+    lookups: DataFrame, root: str, id_col: str = "row_id", ip_col: str = "ip_address", ts_col: str = "event_ts", ts_format: str = "timestamp"
+) -> DataFrame:
+    """A caller's table matched against the tables that publish_dictionary wrote under root.
+
+    The id and address keep the caller's column names; event_s is the event time in epoch seconds, and
+    the other columns describe the range. ts_format: timestamp, epoch_ms or epoch_sec.
+    """
+    spark = lookups.sparkSession
+    seen = canonical_lookups(lookups, id_col, ip_col, ts_col, ts_format)
+    matched = M.match_all(seen, published_dictionary(spark, root), spark.read.parquet(f"{root}/build_dates"))
+    return matched.withColumn("event_ts", epoch_seconds_from_ntz("event_ts")).withColumnsRenamed(
+        {"row_id": id_col, "ip_address": ip_col, "event_ts": "event_s"}
+    )
 
 
 def rotate_dictionary(spark: SparkSession, path: str, old_key: bytes, new_key: bytes) -> DataFrame:
