@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from geofuse.operators import dictionary as D
 from geofuse.operators import match as M
 from geofuse.operators import profile as P
+from geofuse.plans.jobs import JobParams, Keys, run_encrypt_job
 from geofuse.plans.publish import enrich_published, publish_dictionary
 from geofuse.session import fresh_dir
-from geofuse.sources import csvload
+from geofuse.sources import csvload, store
 from geofuse.sources.tables import DICTIONARY_COLUMNS
 
 A, B = dt.date(2026, 1, 5), dt.date(2026, 1, 12)
@@ -107,3 +108,14 @@ def test_csv_lines_that_do_not_fit_are_rejected(spark, tmp_path):
     assert rows(good) == [(A, A, dt.date(2026, 1, 11)), (None, None, dt.date(2026, 1, 30))]
     assert csvload.count_rejected(rejected, "dates") == 3
     assert {r["_line"] for r in rejected.collect()} == {lines[2], lines[3], None}
+
+
+def test_jobs_purge_logs_by_the_configured_days(spark, tables):
+    root, now = fresh_dir(spark, "test-purge"), dt.datetime(2026, 3, 1)
+    config = spark.createDataFrame([("log_retention_days", "7", True)], "config_key string, config_value string, is_active boolean")
+    params = JobParams(11, "11111111-1111-1111-1111-111111111111", Keys(bytes(16), bytes(16)), {"allow_encrypt": True})
+    for day in (now - dt.timedelta(days=20), now - dt.timedelta(days=5), now):
+        run_encrypt_job(spark, *tables, config, params, root, day)
+    left = [now - dt.timedelta(days=5), now]
+    assert sorted(r.run_dt for r in store.read(spark, root, "job_log").collect()) == left
+    assert sorted({r.logged_at for r in store.read(spark, root, "app_logs").collect()}) == left
