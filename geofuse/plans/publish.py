@@ -35,11 +35,11 @@ TYPES = {"build_dt": "date", "lvl": "int", "horizontal_accuracy": "bigint"}
 def layout_dictionary(builds: DataFrame, path: str) -> None:
     """Write the dictionary partitioned by build, rows sorted by hex start then start text.
 
-    repartition by build_dt sends each build to one writer task, whose rows are sorted so
-    Parquet row-group statistics on start_ip_int_hex / start_ip are tight.
+    Each writer task gets a range of builds and addresses, so a large build is shared by several, and
+    sorts it: Parquet row-group statistics on start_ip_int_hex / start_ip are tight.
     """
     (
-        builds.repartition("build_dt")
+        builds.repartitionByRange("build_dt", "start_ip_int_hex", "start_ip")
         .sortWithinPartitions("build_dt", "start_ip_int_hex", "start_ip")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
