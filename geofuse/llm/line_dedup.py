@@ -1,10 +1,10 @@
 """Delete passages that earlier documents already hold, line by line.
 
-Fingerprints of passages are chosen by winnowing. From each line on, the lines up to GRAM_WORDS words
-are hashed together; of all hashes that start within the next PASSAGE_WORDS - GRAM_WORDS words, the
-smallest one is a fingerprint. Whatever run of equal lines has PASSAGE_WORDS words or more, the same
-fingerprint is chosen in each of its copies. Each fingerprint is joined with its first place in the
-corpus, the match is extended over equal lines both ways, and the later run goes.
+From each line on, the fewest lines that have PASSAGE_WORDS words or more are hashed together, and so
+are the fewest that end with it. Whatever run of lines has so many words is made up of such stretches,
+and each of its copies has the same ones. So a stretch goes if its hash has an earlier place in the
+corpus, and what goes in all is every repeated run in its whole length, wherever its parts first stood.
+Texts are never compared in pairs.
 
 Documents count in the order of doc_id (nulls first); rows with the same id and text count as one
 document and are treated alike. A line only goes if an equal one stands earlier, so the first copy of
@@ -19,19 +19,36 @@ from pyspark.sql import functions as F
 
 from geofuse.llm.frames import stored
 
-PASSAGE_WORDS, GRAM_WORDS = 50, 40
+PASSAGE_WORDS = 50
 
 
-def _line(text: Column, at: Column) -> Column:
+def _line(text: Column, place: Column) -> Column:
     words = F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1
-    return F.struct(at.alias("line"), F.xxhash64(text).alias("h"), words.alias("words"))
+    return F.struct(place.alias("place"), F.xxhash64(text).alias("h"), words.alias("words"))
 
 
-def _equal_ahead(a: Column, b: Column) -> Column:
-    """How many elements two arrays share from their start."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first = F.array_position(same, F.lit(False))
-    return F.when(first == 0, F.size(same)).otherwise(first - 1).cast("int")
+def _stretches(docs: DataFrame) -> DataFrame:
+    """(_doc, g, first, last): hash and places of the shortest stretches of PASSAGE_WORDS words or more."""
+    numbered = F.transform(F.split("text", "\n"), lambda x, i: _line(F.trim(x), i))
+    lines = F.filter(numbered, lambda x: x["h"] != F.xxhash64(F.lit("")))
+    long = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]) >= PASSAGE_WORDS
+    whole = docs.select("_doc", lines.alias("lines")).filter(long).dropDuplicates(["_doc"])
+
+    of_doc = Window.partitionBy("_doc")
+    each = whole.select("_doc", F.explode("lines").alias("x")).select("_doc", "x.*")
+    each = each.withColumn("end", F.sum("words").over(of_doc.orderBy("place"))).withColumn("start", F.col("end") - F.col("words"))
+    ahead = of_doc.orderBy("start").rangeBetween(0, PASSAGE_WORDS - 1)
+    behind = of_doc.orderBy("end").rangeBetween(1 - PASSAGE_WORDS, 0)
+
+    def stretch(over, enough: Column) -> Column:
+        made = F.struct(F.xxhash64(F.collect_list("h").over(over)).alias("g"), F.min("place").over(over).alias("first"), F.max("place").over(over).alias("last"))
+        return F.when(enough, made)
+
+    from_here = stretch(ahead, F.sum("words").over(ahead) >= PASSAGE_WORDS)
+    # One that is long enough without its last line; the others are among those from their first line on.
+    to_here = stretch(behind, F.sum("words").over(behind) - F.col("words") >= PASSAGE_WORDS)
+    both = each.select("_doc", F.array(from_here, to_here).alias("both"))
+    return both.select("_doc", F.explode(F.array_compact("both")).alias("x")).select("_doc", "x.*")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -39,33 +56,19 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     docs: _doc, a struct without null that orders the documents, and text.
     """
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: _line(F.trim(x), i))
-    lines = F.filter(numbered, lambda x: x["h"] != F.xxhash64(F.lit("")))
-    long = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]) >= GRAM_WORDS
-    whole = stored(docs.select("_doc", lines.alias("lines")).filter(long).dropDuplicates(["_doc"]), "lines")
-
-    of_doc = Window.partitionBy("_doc")
-    each = whole.select("_doc", F.posexplode("lines").alias("nth", "x")).select("_doc", "nth", "x.h", "x.words")
-    each = each.withColumn("at", F.sum("words").over(of_doc.orderBy("nth")) - F.col("words"))
-    ahead = of_doc.orderBy("at").rangeBetween(0, GRAM_WORDS - 1)
-    grams = each.select("_doc", "nth", "at", F.collect_list("h").over(ahead).alias("hashes"), F.sum("words").over(ahead).alias("n"))
-    grams = grams.withColumn("gram", F.when(F.col("n") >= GRAM_WORDS, F.struct(F.xxhash64("hashes").alias("g"), "nth")))
-    least = F.min("gram").over(of_doc.orderBy("at").rangeBetween(0, PASSAGE_WORDS - GRAM_WORDS))
-    chosen = grams.select("_doc", least.alias("least")).filter("least is not null").select("_doc", "least.g", "least.nth")
-    chosen = stored(chosen.distinct(), "passage-fingerprints")
-
-    place = F.struct("_doc", "nth")
-    firsts = chosen.groupBy("g").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
-    matches = chosen.join(stored(firsts.select("g", "first"), "first-places"), "g").filter(place > F.col("first"))
-    pairs = matches.select("_doc", "nth", F.col("first._doc").alias("_first"), F.col("first.nth").alias("first_nth"))
-    both = pairs.join(whole.select(F.col("_doc").alias("_first"), F.col("lines.h").alias("b")), "_first").join(whole, "_doc")
-
-    own, size = F.col("lines.h"), F.lit(1 << 30)
-    after = _equal_ahead(F.slice(own, F.col("nth") + 1, size), F.slice("b", F.col("first_nth") + 1, size))
-    before = _equal_ahead(F.reverse(F.slice(own, 1, F.col("nth"))), F.reverse(F.slice("b", 1, F.col("first_nth"))))
-    line = F.col("lines.line")
-    run = F.struct(line[F.col("nth") - before].alias("first"), line[F.col("nth") + after - 1].alias("last"))
-    return both.select("_doc", run.alias("run")).groupBy("_doc").agg(F.collect_set("run").alias("runs"))
+    stretches = stored(_stretches(docs), "stretches")
+    often = stored(stretches.groupBy("g").count().filter("count > 1").select("g"), "repeated-stretches")
+    again = stored(stretches.join(often, "g", "left_semi"), "repeated-places")
+    place = F.struct("_doc", "first")
+    firsts = stored(again.groupBy("g").agg(F.min(place).alias("earliest")), "first-places")
+    later = again.join(firsts, "g").filter(place > F.col("earliest")).select("_doc", "first", "last")
+
+    in_order = Window.partitionBy("_doc").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = later.withColumn("apart", F.when(F.col("first") <= reached, 0).otherwise(1))
+    runs = apart.withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("_doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return runs.groupBy("_doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
