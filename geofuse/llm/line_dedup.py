@@ -1,14 +1,14 @@
-"""Delete passages that earlier documents already hold, line by line.
+"""Delete passages that earlier documents already hold, sentence by sentence.
 
-From each line on, the fewest lines that have PASSAGE_WORDS words or more are hashed together, and so
-are the fewest that end with it. Whatever run of lines has so many words is made up of such stretches,
-and each of its copies has the same ones. So a stretch goes if its hash has an earlier place in the
-corpus, and what goes in all is every repeated run in its whole length, wherever its parts first stood.
-Texts are never compared in pairs.
+Lines are cut at sentence ends. From each piece on, the fewest pieces that have PASSAGE_WORDS words or
+more are hashed together, and so are the fewest that end with it. Whatever run of pieces has so many
+words is made up of such stretches, and each of its copies has the same ones. So a stretch goes if its
+hash has an earlier place in the corpus, and what goes in all is every repeated run in its whole length,
+wherever its parts first stood. Texts are never compared in pairs.
 
 Documents count in the order of doc_id (nulls first); rows with the same id and text count as one
-document and are treated alike. A line only goes if an equal one stands earlier, so the first copy of
-every line stays. Lines are compared without the white space around them, and words are counted by
+document and are treated alike. A piece only goes if an equal one stands earlier, so the first copy of
+every piece stays. Pieces are compared without the white space around them, and words are counted by
 their spaces. Blank lines match nothing; they go if they lie within a deleted run.
 """
 
@@ -20,22 +20,28 @@ from pyspark.sql import functions as F
 from geofuse.llm.frames import stored
 
 PASSAGE_WORDS = 50
+#: Before the white space that follows a sentence.
+SENTENCE_END = r"""(?= )(?<=[.!?]["'”’)]?)"""
 
 
-def _line(text: Column, place: Column) -> Column:
+def _place(line: Column, nth: Column) -> Column:
+    """Where a piece stands in its text, as a number that grows from piece to piece."""
+    return F.shiftleft(line.cast("long"), 32) + nth
+
+
+def _piece(text: Column, place: Column) -> Column:
     words = F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1
     return F.struct(place.alias("place"), F.xxhash64(text).alias("h"), words.alias("words"))
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
     """(_doc, g, first, last): hash and places of the shortest stretches of PASSAGE_WORDS words or more."""
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: _line(F.trim(x), i))
-    lines = F.filter(numbered, lambda x: x["h"] != F.xxhash64(F.lit("")))
-    long = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]) >= PASSAGE_WORDS
-    whole = docs.select("_doc", lines.alias("lines")).filter(long).dropDuplicates(["_doc"])
+    cut = F.transform(F.split("text", "\n"), lambda x, i: F.transform(F.split(x, SENTENCE_END), lambda s, k: _piece(F.trim(s), _place(i, k))))
+    pieces = F.filter(F.flatten(cut), lambda x: x["h"] != F.xxhash64(F.lit("")))
+    whole = docs.select("_doc", pieces.alias("pieces")).dropDuplicates(["_doc"])
 
     of_doc = Window.partitionBy("_doc")
-    each = whole.select("_doc", F.explode("lines").alias("x")).select("_doc", "x.*")
+    each = whole.select("_doc", F.explode("pieces").alias("x")).select("_doc", "x.*")
     each = each.withColumn("end", F.sum("words").over(of_doc.orderBy("place"))).withColumn("start", F.col("end") - F.col("words"))
     ahead = of_doc.orderBy("start").rangeBetween(0, PASSAGE_WORDS - 1)
     behind = of_doc.orderBy("end").rangeBetween(1 - PASSAGE_WORDS, 0)
@@ -45,14 +51,14 @@ def _stretches(docs: DataFrame) -> DataFrame:
         return F.when(enough, made)
 
     from_here = stretch(ahead, F.sum("words").over(ahead) >= PASSAGE_WORDS)
-    # One that is long enough without its last line; the others are among those from their first line on.
+    # One that is long enough without its last piece; the others are among those from their first piece on.
     to_here = stretch(behind, F.sum("words").over(behind) - F.col("words") >= PASSAGE_WORDS)
     both = each.select("_doc", F.array(from_here, to_here).alias("both"))
     return both.select("_doc", F.explode(F.array_compact("both")).alias("x")).select("_doc", "x.*")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(_doc, runs): the runs of lines (first and last, counted from 0) to delete, for documents that have any.
+    """(_doc, runs): the runs of pieces (places of the first and last) to delete, for documents that have any.
 
     docs: _doc, a struct without null that orders the documents, and text.
     """
@@ -71,16 +77,30 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return runs.groupBy("_doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
+def _left() -> Column:
+    """The lines of column text without the pieces that lie in `runs`; null for a line of which none is left."""
+    lines = F.split("text", "\n")
+    kept = F.transform(
+        lines, lambda x, i: F.filter(F.split(x, SENTENCE_END), lambda s, k: ~F.exists("runs", lambda r: _place(i, k).between(r["first"], r["last"])))
+    )
+
+    def joined(line: Column, pieces: Column) -> Column:
+        text = F.array_join(pieces, "")
+        return F.when(F.size(pieces) > 0, F.when(line.startswith(" "), text).otherwise(F.ltrim(text)))
+
+    return F.zip_with(lines, kept, joined)
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """docs with text without its repeated runs, and removed_lines, how many lines went (0: text is as it was).
+    """docs with text without its repeated runs, and removed_lines, how many lines went or lost sentences (0: text is as it was).
 
     Null texts stay null. A column removed_lines that docs has already is replaced.
     """
     doc = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("text"))
     keyed = docs.drop("removed_lines").withColumn("_doc", doc)
     runs = repeated_runs(keyed.select("_doc", "text").filter("text is not null"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    removed = F.when(F.col("runs").isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return keyed.join(runs, "_doc", "left").withColumns({"removed_lines": removed, "text": text}).drop("_doc", "runs")
+    found = keyed.join(runs, "_doc", "left").withColumn("_left", F.when(F.col("runs").isNotNull(), _left()))
+    changed = F.filter(F.zip_with(F.split("text", "\n"), "_left", lambda a, b: a.eqNullSafe(b)), lambda same: ~same)
+    removed = F.when(F.col("runs").isNull(), 0).otherwise(F.size(changed))
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
+    return found.withColumns({"removed_lines": removed, "text": text}).drop("_doc", "runs", "_left")
