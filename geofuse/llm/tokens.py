@@ -46,8 +46,8 @@ def text_slices(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int,
 class ByteTokenizer:
     """Ids of a byte-level BPE vocabulary kept as a tokenizers JSON file.
 
-    The ids are those of the tokenizers library without special tokens (whose strings in a text are
-    plain text). tiktoken merges by the same ranks in a quarter of the time, so it does the work.
+    The ids are those of the tokenizers library when it adds no special tokens of its own; the string of
+    one in a text gives its id. tiktoken merges by the same ranks in a quarter of the time, so it does the work.
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,15 +57,15 @@ class ByteTokenizer:
 
         with open(path, encoding="utf-8") as file:
             made = json.load(file)
-        special = {t["content"] for t in made["added_tokens"]}
+        special = {t["content"]: t["id"] for t in made["added_tokens"]}
         own = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
         rest = [b for b in range(256) if b not in own]
         byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
         ranks = {bytes(byte[c] for c in t): i for t, i in made["model"]["vocab"].items() if t not in special}
-        self.model = tiktoken.Encoding(os.path.basename(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.model = tiktoken.Encoding(os.path.basename(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self.model.encode_to_numpy(text or "", disallowed_special=())
+        return self.model.encode_to_numpy(text or "", allowed_special="all")
 
 
 class PieceTokenizer:

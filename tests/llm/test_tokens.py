@@ -27,7 +27,6 @@ def test_byte_ids_equal_the_library(texts):
 
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert [byte_tokenizer(path).encode(t).tolist() for t in texts] == expected
 
