@@ -10,6 +10,7 @@ Documents count in the order of doc_id (nulls first); rows with the same id and
 document and are treated alike. A piece only goes if an equal one stands earlier, so the first copy of
 every piece stays. Pieces are compared without the white space around them, and words are counted by
 their spaces. Blank lines match nothing; they go if they lie within a deleted run.
+Where a passage starts or ends inside a sentence, its part of that sentence stays and does not count.
 """
 
 from __future__ import annotations
