@@ -33,27 +33,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def add_from_text(
     df: DataFrame,
-    compute: Callable[[pa.Array], list[pa.Array]],
+    compute: Callable[..., list[pa.Array]],
     added: str,
     text: str = "text",
     drop: tuple[str, ...] = (),
     slice_bytes: int = 4 << 20,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """df without the `drop` columns, with columns that compute() makes from its texts (null: empty).
 
     added: their names and types as DDL; a column of df with such a name is replaced. compute()
-    gets a few megabytes of text at a time.
+    gets a few megabytes of text at a time, and after it the same rows of the columns in `more`.
     """
     new = StructType.fromDDL(added)
     gone = {c.lower() for c in (*drop, *new.names)}
     kept = [f for f in df.schema.fields if f.name.lower() not in gone]
-    at, source = [df.columns.index(f.name) for f in kept], df.columns.index(text)
+    at, source, others = [df.columns.index(f.name) for f in kept], df.columns.index(text), [df.columns.index(c) for c in more]
     names = [f.name for f in kept] + new.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column(source), slice_bytes):
                 rows = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in at), *compute(texts)], names=names)
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in at), *compute(texts, *(rows.column(i) for i in others))], names=names)
 
     return df.mapInArrow(run, StructType([*kept, *new.fields]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofuse.llm import extraction, line_dedup, packing, pieces, sharding, simhash, token_files, toxicity, vector_search
+from geofuse.llm import extraction, line_dedup, packing, pieces, quality, sharding, simhash, token_files, toxicity, vector_search
 from geofuse.llm.frames import share_package
 from geofuse.llm.tokens import tokenizer_file
 
@@ -93,3 +93,9 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     texts = extraction.extract(pages, extraction.train(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in every document, and whether they keep it."""
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    return quality.judge(docs, quality.references(docs)).drop("lang")
