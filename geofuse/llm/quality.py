@@ -85,7 +85,7 @@ def references(docs: DataFrame) -> References:
                     names = [*found.names.filter(pa.array(number > 0)).to_pylist(), *CLASSES]
                     kinds = [*["word"] * int((number > 0).sum()), *["class"] * len(CLASSES)]
                     counts = np.concatenate([number[number > 0], classes])
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names)), pa.array(kinds), pa.array(names), pa.array(counts, pa.int64())], names=["lang", "kind", "name", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(names)), pa.array(kinds), pa.array(names), pa.array(counts, pa.int64())], names=["lang", "kind", "name", "n"])
 
     counted = _language(docs).mapInArrow(run, "lang string, kind string, name string, n long")
     counted = stored(counted.groupBy("lang", "kind", "name").agg(F.sum("n").alias("n")), "text-counts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geofuse.llm import extraction, line_dedup, packing, pieces, quality, sharding, simhash, token_files, toxicity, vector_search
+from geofuse.llm import extraction, line_dedup, packing, phrases, pieces, quality, sharding, simhash, token_files, toxicity, vector_search
 from geofuse.llm.frames import share_package
 from geofuse.llm.tokens import tokenizer_file
 
@@ -99,3 +99,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """What the quality rules count in every document, and whether they keep it."""
     docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
     return quality.judge(docs, quality.references(docs)).drop("lang")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    return phrases.collocations(table(spark, folder, "documents").select("lang", "text"))
