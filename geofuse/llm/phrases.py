@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +34,11 @@ LONGEST = 4
 IS_GAP = byte_table(b" \t.,;:!?\n\v\f\r") > 0
 PIECE_END = r"[.,;:!?\n\v\f\r]"
 #: Text whose edges are summed before the shuffle, and text whose edges one group holds after it.
-SLICE_BYTES, GROUP_BYTES = 16 << 20, 8 << 20
+SLICE_BYTES, GROUP_BYTES = 8 << 20, 8 << 20
 #: A pair of words is common if it has at least this share of all pairs, so there are few.
 COMMON = 1 / 1000
+#: Edges travel as compressed lines: two words, the rest and the count, with tabs between them.
+EDGES = csv.ParseOptions(delimiter="\t", quote_char=False)
 
 
 @dataclass
@@ -119,30 +122,38 @@ def phrase_counts(docs: DataFrame, common: list[tuple[str, str]], least: int, gr
             word, n = _edges(words)
             digests = np.append(pd.util.hash_array(words.names.to_numpy(zero_copy_only=False), categorize=False), np.uint64(0))
             first = _spelled(words.names, word[0], word[1])
+            key = digests[word[0]] * np.uint64(3) + digests[word[1]]
+            key += np.where(is_common(lang, first).to_numpy(zero_copy_only=False), digests[word[2]] * np.uint64(5) + digests[word[3]] * np.uint64(7), np.uint64(0))
+            group = ((key ^ (key >> np.uint64(32))) % np.uint64(groups)).astype(np.int64)
             names = pa.concat_arrays([words.names, pa.array([""])])
             rest = pc.utf8_rtrim(_spelled(names, word[2] % len(names), word[3] % len(names)), " ")
-            key, all_of_it = digests[word[0]] * np.uint64(3) + digests[word[1]], digests[word[2]] * np.uint64(5) + digests[word[3]] * np.uint64(7)
-            key += np.where(is_common(lang, first).to_numpy(zero_copy_only=False), all_of_it, np.uint64(0))
-            group = ((key ^ (key >> np.uint64(32))) % np.uint64(groups)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(group), pa.repeat(pa.scalar(lang, pa.string()), len(n)), first, rest, pa.array(n, pa.int64())], names=["group", "lang", "first", "rest", "n"])
-
-    def flow(edges: pa.Table) -> pa.Table:
+            order = np.argsort(group, kind="stable")
+            lines = pc.binary_join_element_wise(first, rest, pc.binary_join_element_wise(pa.array(n).cast(pa.string()), "", "\n"), "\t").take(pa.array(order))
+            own, starts, sizes = np.unique(group[order], return_index=True, return_counts=True)
+            raw = [string_bytes(lines.slice(at, number)) for at, number in zip(starts, sizes, strict=True)]
+            packed = [pa.compress(pa.py_buffer(r), "zstd", asbytes=True) for r in raw]
+            columns = [pa.array(own, pa.int64()), pa.repeat(pa.scalar(lang, pa.string()), len(own)), pa.array(map(len, raw), pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["group", "lang", "size", "edges"])
+
+    def flow(packed: pa.Table) -> pa.Table:
         """Counts of the phrases that begin with each pair, from the edges that leave it."""
-        edges = edges.select(["lang", "first", "rest", "n"]).combine_chunks()
+        lines = b"".join(pa.decompress(e, n, "zstd", asbytes=True) for e, n in zip(packed["edges"].to_pylist(), packed["size"].to_pylist(), strict=True))
+        edges = csv.read_csv(pa.BufferReader(lines), csv.ReadOptions(column_names=["first", "rest", "n"]), EDGES, csv.ConvertOptions(column_types={"first": pa.string(), "rest": pa.string(), "n": pa.int64()}))
+        lang, edges = packed["lang"][0], edges.combine_chunks()
         levels = []
         third = pc.replace_substring_regex(edges["rest"], " .*", "")
         for size, more in ((2, None), (3, third), (4, edges["rest"])):
-            keys = edges.select(["lang", "first", "n"]).append_column("more", pa.array([""] * len(edges)) if more is None else more)
+            keys = edges.select(["first", "n"]).append_column("more", pa.array([""] * len(edges)) if more is None else more)
             if size > 2:
                 keys = keys.filter(pc.not_equal(more, "") if size == 3 else pc.match_substring(more, " "))
-            sums = keys.group_by(["lang", "first", "more"]).aggregate([("n", "sum")])
-            sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], least), is_common(sums["lang"], sums["first"])))
+            sums = keys.group_by(["first", "more"]).aggregate([("n", "sum")])
+            sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], least), is_common(lang, sums["first"])))
             phrase = sums["first"] if size == 2 else pc.binary_join_element_wise(sums["first"], sums["more"], " ")
-            levels.append(pa.table({"lang": sums["lang"], "phrase": phrase, "size": pa.array([size] * len(sums), pa.int32()), "n": sums["n_sum"]}))
+            levels.append(pa.table({"lang": pa.repeat(lang, len(sums)), "phrase": phrase, "size": pa.array([size] * len(sums), pa.int32()), "n": sums["n_sum"]}))
         return pa.concat_tables(levels)
 
-    edges = docs.mapInArrow(run, "group long, lang string, first string, rest string, n long")
-    counted = edges.groupBy("group").applyInArrow(flow, "lang string, phrase string, size int, n long")
+    edges = docs.mapInArrow(run, "group long, lang string, size long, edges binary")
+    counted = edges.groupBy("group", "lang").applyInArrow(flow, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
 
