@@ -203,13 +203,13 @@ def repair(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     ).repartition("conv_id")
     # Equal texts are told by their digests. Partitions by conv_id serve this window and both walks.
     equal = Window.partitionBy("conv_id", "role", F.md5("text")).orderBy("nothing", F.col("turn").asc_nulls_first())
-    known = own.withColumn("fault", _faults(F.col("text"), F.row_number().over(equal) > 1))
+    known = own.withColumn("copy", F.row_number().over(equal)).withColumn("fault", _faults(F.col("text"), F.col("copy") > 1))
     initial = F.substring("role", 1, 1)
     coded = known.withColumn("code", F.when(initial == "s", SYSTEM).when(initial == "u", USER).when(initial == "a", ASSISTANT).otherwise(0))
-    backwards = coded.sortWithinPartitions("conv_id", "nothing", F.col("turn").desc_nulls_last(), F.desc("role"), F.desc("text"))
+    backwards = coded.sortWithinPartitions("conv_id", "nothing", F.col("turn").desc_nulls_last(), F.desc("role"), F.desc("text"), F.desc("copy"))
     conv_id = own.schema["conv_id"].dataType.simpleString()
-    planned = _walked(backwards, f"conv_id {conv_id}, turn long, nothing boolean, role string, text string, fault string, code int, edits array<string>", partial(_plan, block))
-    forwards = planned.sortWithinPartitions("conv_id", F.desc("nothing"), F.col("turn").asc_nulls_first(), "role", "text")
+    planned = _walked(backwards, f"conv_id {conv_id}, turn long, nothing boolean, role string, text string, copy int, fault string, code int, edits array<string>", partial(_plan, block))
+    forwards = planned.sortWithinPartitions("conv_id", F.desc("nothing"), F.col("turn").asc_nulls_first(), "role", "text", "copy")
     return _walked(forwards, f"conv_id {conv_id}, place long, edit string, cost long, fault string, turn long, old_role string, role string, text string", _apply)
 
 

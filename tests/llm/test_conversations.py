@@ -56,11 +56,15 @@ def test_repairs_are_the_cheapest(spark, block):
     for conv in range(250):  # made-up chats with every kind of damage
         turns = [(pick.choice(["user", "assistant", "system", "tool"][: pick.choice([2, 3, 4])]), pick.choice(["a.", "b?", "c! \n", "cut off", "", " \t"]) + "x." * pick.randrange(4)) for _ in range(pick.randrange(1, 8))]
         numbers = sorted(pick.sample(range(12), len(turns)))
+        if pick.random() < 0.5:  # a turn comes twice under its number
+            at = pick.randrange(len(turns))
+            turns.insert(at, turns[at])
+            numbers.insert(at, numbers[at])
         rows += [(conv, n, *t, "x") for n, t in zip(numbers, turns, strict=True)]
         cost, audit, lines = cheapest(turns)
         wrong, initials = faults(turns), [r[:1] for r, _ in turns]
         illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:], strict=False))
-        gaps = numbers[-1] - numbers[0] + 1 - len(numbers)
+        gaps = numbers[-1] - numbers[0] + 1 - len(set(numbers))
         expected[conv] = (gaps, *(wrong.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost, audit, hashlib.sha256("\n".join(lines).encode()).hexdigest())
     pick.shuffle(rows)
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, fault string")
