@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from geofuse.llm.frames import stored
-from geofuse.llm.tokens import ID, byte_tokenizer
+from geofuse.llm.tokens import ended_ids
 
 PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -101,11 +101,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(tokenizer).encode
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(text.as_py()), end_id).astype(ID)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), ended_ids(batch.column(1), tokenizer, end_id), strict=True):
                 rows += ((doc_id, at, len(part := ids[at : at + capacity]), len(ids), part.tobytes()) for at in range(0, len(ids), capacity))
                 if len(rows) >= 2000:
                     yield made(rows)

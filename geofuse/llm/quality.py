@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from geofuse.llm.frames import add_from_text, stored
 from geofuse.llm.tokens import text_slices
-from geofuse.llm.words import Runs, byte_table, joined, runs, string_bytes
+from geofuse.llm.words import Runs, byte_table, joined, numbered, runs, string_bytes
 
 WHITE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -131,15 +131,15 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _repeated(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Whether each word lies in a run of REPEAT words that its document holds twice or more."""
 
-    def numbered(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    def together(high: np.ndarray, low: np.ndarray) -> np.ndarray:
         return np.unique(high * (int(low.max(initial=0)) + 1) + low, return_inverse=True)[1]
 
-    one = numbered(doc, word.astype(np.int64))  # equal words of different documents differ, so runs don't cross
+    one = together(doc, word.astype(np.int64))  # equal words of different documents differ, so runs don't cross
     if len(one) < REPEAT:
         return np.zeros(len(one), bool)
     key = one[: len(one) - REPEAT + 1]
     for k in range(1, REPEAT):
-        key = numbered(key, one[k : k + len(key)])
+        key = together(key, one[k : k + len(key)])
     often = np.flatnonzero(np.bincount(key)[key] > 1)
     inside = np.zeros(len(one), bool)
     for k in range(REPEAT):
@@ -147,13 +147,6 @@ def _repeated(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _line_numbers(raw: np.ndarray) -> np.ndarray:
-    """A number for each line of raw, which ends with a line feed; equal lines have equal numbers."""
-    ends = np.concatenate([[0], np.flatnonzero(raw == 10) + 1]).astype(np.int32)
-    lines = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(raw))
-    return lines.dictionary_encode().indices.to_numpy()
-
-
 def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, Runs, np.ndarray]:
     """MEASURES of each text, its characters by class, the words of all texts, and each word's text."""
     raw = string_bytes(joined(texts))
@@ -164,8 +157,8 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, Runs, n
     by_class = np.stack([_sums(classes == k, ends) for k in range(1, len(CLASSES) + 1)], axis=1)
     by_class[:, list(CLASSES).index("line")] -= 1  # the line feed after each text
 
-    lines = _line_numbers(raw)
-    starts = np.concatenate([[0], np.flatnonzero(raw == 10)[:-1] + 1]).astype(np.int64) if len(raw) else np.empty(0, np.int64)
+    starts = np.concatenate([[0], np.flatnonzero(raw == 10)[:-1] + 1])
+    lines = numbered(raw, starts)[0]
     holds = np.concatenate([[0], np.cumsum(~white)])
     full = holds[np.append(starts[1:], len(raw))] > holds[starts]
     line_doc = np.searchsorted(ends, starts[full], side="right")

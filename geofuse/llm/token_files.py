@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geofuse.llm.frames import stored
-from geofuse.llm.tokens import ID, byte_tokenizer
+from geofuse.llm.tokens import ID, ended_ids
 from geofuse.session import fresh_dir
 
 MAGIC = b"TOKPFOR1"
@@ -136,7 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        encode, part = byte_tokenizer(tokenizer).encode, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         doc_ids, ids, held, nth = [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
@@ -146,9 +146,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
             return pa.RecordBatch.from_pylist([{"part": part, "nth": nth, "path": path, "n_docs": len(ids), "n_ids": held}])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, own in zip(batch.column(0).to_pylist(), ended_ids(batch.column(1), tokenizer, end_id), strict=True):
                 doc_ids.append(doc_id)
-                ids.append(np.append(encode(text.as_py()), end_id).astype(ID))
+                ids.append(own.copy())
                 held += len(ids[-1])
                 if held >= FILE_IDS:
                     yield closed()

@@ -5,8 +5,8 @@ Ids travel as bytes: little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
-import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from geofuse.llm.words import byte_table, numbered, string_bytes
+
 ID = np.dtype("<u4")
 BATCH_BYTES = 8 << 20
 #: Distinct words whose ids a worker keeps between batches (about 200 bytes each).
@@ -43,29 +45,89 @@ def text_slices(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int,
         at = to
 
 
+def merged(counts: np.ndarray, ids: np.ndarray, other: np.ndarray, whole: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and ids of all texts, where those marked in `other` have none yet and theirs are in `whole`."""
+    counts = counts.copy()
+    counts[other] = [len(i) for i in whole]
+    all_ids, from_whole = np.empty(counts.sum(), ID), np.repeat(other, counts)
+    all_ids[~from_whole], all_ids[from_whole] = ids, [i for x in whole for i in x]
+    return counts, all_ids
+
+
 class ByteTokenizer:
-    """Ids of a byte-level BPE vocabulary kept as a tokenizers JSON file.
+    """Ids of a byte-level BPE vocabulary kept as a tokenizers JSON file, as that library gives them.
 
-    The ids are those of the tokenizers library when it adds no special tokens of its own; the string of
-    one in a text gives its id. tiktoken merges by the same ranks in a quarter of the time, so it does the work.
+    The library first splits texts by a pattern in which no part reaches past a single space before a word, or
+    out of a run of white space but for its last character. So texts are cut at these places, each distinct
+    chunk is encoded once by the library, and ids are joined back by position. Texts with the string of an added token,
+    at which the library splits before that, are encoded whole.
     """
 
-    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    WHITE = byte_table(b" \t\n\v\f\r") > 0
+    #: White space beyond ASCII: two bytes with these second ones, or three with these last ones.
+    WIDER = {b"\xc2": b"\x85\xa0", b"\xe1\x9a": b"\x80", b"\xe2\x80": bytes([*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF]), b"\xe2\x81": b"\x9f", b"\xe3\x80": b"\x80"}
+    #: Longer chunks aren't kept.
+    KEPT_BYTES = 64
 
     def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, encoding="utf-8") as file:
-            made = json.load(file)
-        special = {t["content"]: t["id"] for t in made["added_tokens"]}
-        own = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
-        rest = [b for b in range(256) if b not in own]
-        byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(rest)}
-        ranks = {bytes(byte[c] for c in t): i for t, i in made["model"]["vocab"].items() if t not in special}
-        self.model = tiktoken.Encoding(os.path.basename(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        return self.model.encode_to_numpy(text or "", allowed_special="all")
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_file(path)
+        self.added = "|".join(re.escape(t.content) for t in self.model.get_added_tokens_decoder().values())
+        self.kept: dict[str, bytes] = {}
+
+    def _white(self, raw: np.ndarray) -> np.ndarray:
+        white = self.WHITE[raw]
+        for start, ends in self.WIDER.items():
+            at = np.flatnonzero(raw[: len(raw) - len(start)] == start[0])
+            for k, byte in enumerate(start[1:], 1):
+                at = at[raw[at + k] == byte]
+            at = at[np.isin(raw[at + len(start)], list(ends))]
+            for k in range(len(start) + 1):
+                white[at + k] = True
+        return white
+
+    def _starts(self, raw: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Where chunks start; first: where texts do."""
+        white, own = self._white(raw), np.zeros(len(raw) + 1, bool)
+        own[first] = True
+        starts = own.copy()
+        starts[1:-1] |= white[1:] & ~white[:-1]
+        word = np.flatnonzero(white[:-1] & ~white[1:] & ~own[1:-1]) + 1  # words after white space
+        before = word - 1
+        while (follows := (raw[before] & 0xC0) == 0x80).any():
+            before = before - follows
+        starts[before] = True
+        starts[word[raw[before] != 32]] = True
+        return np.flatnonzero(starts[:-1])
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        new = [c for c in chunks if c not in self.kept]
+        made = {c: np.array(e.ids, ID).tobytes() for c, e in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True)}
+        found = [made[c] if c in made else self.kept[c] for c in chunks]
+        if len(self.kept) + len(new) > KEPT_WORDS:
+            self.kept.clear()
+        self.kept |= {c: i for c, i in made.items() if len(c) <= self.KEPT_BYTES}
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each text, all ids in order); texts: strings without nulls."""
+        whole = pc.match_substring_regex(texts, self.added) if self.added else pa.repeat(False, len(texts))
+        cut = pc.if_else(whole, "", texts)
+        ends = np.cumsum(pc.binary_length(cut).to_numpy(zero_copy_only=False).astype(np.int64))
+        raw = string_bytes(cut)
+        starts = self._starts(raw, np.concatenate([[0], ends[:-1]]))
+        at, chunks = numbered(raw, starts)
+        made = self._ids(chunks.to_pylist())
+        table, sizes = np.frombuffer(b"".join(made), ID), np.array([len(m) // 4 for m in made], np.int64)
+        ids = table[ranges((np.cumsum(sizes) - sizes)[at], sizes[at])]
+        before = np.concatenate([[0], np.cumsum(sizes[at])])
+        counts = np.diff(before[np.searchsorted(starts, np.concatenate([[0], ends]))])
+        if not pc.any(whole).as_py():
+            return counts, ids
+        others = self.model.encode_batch_fast(texts.filter(whole).to_pylist(), add_special_tokens=False)
+        return merged(counts, ids, whole.to_numpy(zero_copy_only=False), [e.ids for e in others])
 
 
 class PieceTokenizer:
@@ -117,16 +179,20 @@ class PieceTokenizer:
             return counts, ids, decoded
         whole = [self.model.encode(t) for t in texts.filter(odd).to_pylist()]
         decoded = pc.replace_with_mask(decoded, odd, pa.array(map(self.model.decode, whole), pa.string()))
-        mask = odd.to_numpy(zero_copy_only=False)
-        counts[mask] = [len(i) for i in whole]
-        all_ids, from_whole = np.empty(counts.sum(), ID), np.repeat(mask, counts)
-        all_ids[~from_whole], all_ids[from_whole] = ids, [i for x in whole for i in x]
-        return counts, all_ids, decoded
+        return *merged(counts, ids, odd.to_numpy(zero_copy_only=False), whole), decoded
+
+
+def ended_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+    """The ids of each text, with end_id after them; null texts count as empty."""
+    for _, part in text_slices(texts):
+        counts, ids = byte_tokenizer(path).encode(part)
+        ends = np.cumsum(counts)
+        yield from np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
 
 
 @cache
 def byte_tokenizer(path: str) -> ByteTokenizer:
-    """One for each worker process."""
+    """One for each worker process, so that its table of chunks serves all its tasks."""
     return ByteTokenizer(path)
 
 

@@ -39,11 +39,15 @@ class Runs:
     is_word: np.ndarray
 
 
+def numbered(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The strings from each start to the next, as numbers into the distinct ones."""
+    ends = np.append(starts, len(raw)).astype(np.int32)
+    coded = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(raw)).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
 def runs(raw: np.ndarray, gap: np.ndarray) -> Runs:
     """raw: UTF-8 bytes; gap: whether each byte belongs between words. Gaps are as long as they can be."""
     cuts = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     starts = np.concatenate([np.zeros(min(1, len(raw)), np.int64), cuts])
-    ends = np.append(starts, len(raw)).astype(np.int32)
-    strings = pa.StringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(raw))
-    coded = strings.dictionary_encode()
-    return Runs(coded.indices.to_numpy(), coded.dictionary, starts, ~gap[starts])
+    return Runs(*numbered(raw, starts), starts, ~gap[starts])

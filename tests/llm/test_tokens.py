@@ -11,11 +11,16 @@ import pytest
 from geofuse.llm import packing, pieces, token_files
 from geofuse.llm.tokens import ID, byte_tokenizer, piece_tokenizer, tokenizer_file
 
-ODD = list(" \n\t ab.,'s'll1٣é▁ 　\x1c漢😀") + ["  ", " the", "don't", "\n\n", "▁▁", "<|endoftext|>", "<s>", "\x85", "ﬁ"]
+ODD = list(" \n\t ab.,'s'll1٣é▁ 　\x1c漢😀") + ["  ", " the", "don't", "\n\n", "▁▁", "<|endoftext|>", "<s>", "\x85", "ﬁ", "\xa0", "\u2003", "\u3000", "\u1680", "é", "à", "\x1f", "\u200b"]
 # Made-up documents: null and empty texts, a repeated row, a null id and a text longer than a window.
 ROWS = [(3, "a b c"), (1, None), (2, ""), (3, "a b c"), (None, "no id"), (9, "word " * 700), (4, "x  y")]
 
 
+def byte_ids(path, texts):
+    sizes, ids = byte_tokenizer(path).encode(pa.array(texts, pa.string()))
+    return [i.tolist() for i in np.split(ids, np.cumsum(sizes)[:-1])]
+
+
 @pytest.fixture(scope="module")
 def texts():
     pick = random.Random(1)
@@ -28,7 +33,15 @@ def test_byte_ids_equal_the_library(texts):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert [byte_tokenizer(path).encode(t).tolist() for t in texts] == expected
+    assert byte_ids(path, texts) == expected
+
+
+def test_runs_of_millions_of_characters():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = [" " * 1_500_000 + "a", "\n" * 5_000_000, "x" + "\n " * 500_000 + "y", "a b" * 300_000, "<|endoftext|>" + "\t" * 1_000_000]
+    assert byte_ids(path, texts) == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
 
 
 def test_piece_ids_and_decoded_text_equal_the_library(texts):
@@ -79,7 +92,7 @@ def test_sequences_hold_every_id_once(documents):
     assert all(len(ids) <= 64 for ids in whole.values())
     for r in packed.collect():
         assert whole[r.sequence_id][r.offset : r.offset + r.length].tobytes() == bytes(r.ids)
-    assert sum(map(len, whole.values())) == sum(len(byte_tokenizer(path).encode(t)) + 1 for _, t in ROWS)
+    assert sum(map(len, whole.values())) == sum(len(i) + 1 for i in byte_ids(path, [t or "" for _, t in ROWS]))
 
 
 def test_nothing_to_pack(documents):
@@ -104,4 +117,4 @@ def test_files_hold_documents_in_order(spark, documents):
     assert [r.doc_id for r in rows] == [None, 1, 2, 3, 3, 4, 9]
     assert [r.start for r in rows] == [0, *np.cumsum([len(r.ids) // 4 for r in rows])[:-1]]
     texts = {i: t for i, t in ROWS}
-    assert all(np.frombuffer(r.ids, ID).tolist() == [*byte_tokenizer(path).encode(texts[r.doc_id]), 2] for r in rows)
+    assert all(np.frombuffer(r.ids, ID).tolist() == [*byte_ids(path, [texts[r.doc_id] or ""])[0], 2] for r in rows)
