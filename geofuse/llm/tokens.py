@@ -20,6 +20,8 @@ ID = np.dtype("<u4")
 BATCH_BYTES = 8 << 20
 #: Distinct words whose ids a worker keeps between batches (about 200 bytes each).
 KEPT_WORDS = 300_000
+#: Distinct chunks whose ids a worker keeps (about 120 bytes each).
+KEPT_CHUNKS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,8 +59,8 @@ def merged(counts: np.ndarray, ids: np.ndarray, other: np.ndarray, whole: list[l
 class ByteTokenizer:
     """Ids of a byte-level BPE vocabulary kept as a tokenizers JSON file, as that library gives them.
 
-    The library first splits texts by a pattern in which no part reaches past a single space before a word, or
-    out of a run of white space but for its last character. So texts are cut at these places, each distinct
+    The library first splits texts by a pattern in which no part reaches past a single space before a word, out
+    of a run of white space but for its last character, or from letters to digits or marks. So texts are cut at these places, each distinct
     chunk is encoded once by the library, and ids are joined back by position. Texts with the string of an added token,
     at which the library splits before that, are encoded whole.
     """
@@ -66,8 +68,8 @@ class ByteTokenizer:
     WHITE = byte_table(b" \t\n\v\f\r") > 0
     #: White space beyond ASCII: two bytes with these second ones, or three with these last ones.
     WIDER = {b"\xc2": b"\x85\xa0", b"\xe1\x9a": b"\x80", b"\xe2\x80": bytes([*range(0x80, 0x8B), 0xA8, 0xA9, 0xAF]), b"\xe2\x81": b"\x9f", b"\xe3\x80": b"\x80"}
-    #: Longer chunks aren't kept.
-    KEPT_BYTES = 64
+    #: ASCII letters, digits and marks; tokens never hold two of these kinds. An apostrophe can go with letters.
+    KIND = byte_table(bytes([*range(65, 91), *range(97, 123)]), bytes(range(48, 58)), bytes(b for b in range(33, 127) if not chr(b).isalnum() and b != 39))
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
@@ -75,7 +77,9 @@ class ByteTokenizer:
 
         self.model = Tokenizer.from_file(path)
         self.added = "|".join(re.escape(t.content) for t in self.model.get_added_tokens_decoder().values())
-        self.kept: dict[str, bytes] = {}
+        self.line = self.model.encode("\n").ids[0]
+        self.kept: dict[str, int] = {}
+        self.ids, self.sizes = np.empty(0, ID), np.empty(0, np.int64)
 
     def _white(self, raw: np.ndarray) -> np.ndarray:
         white = self.WHITE[raw]
@@ -100,16 +104,34 @@ class ByteTokenizer:
             before = before - follows
         starts[before] = True
         starts[word[raw[before] != 32]] = True
+        kind = self.KIND[raw]
+        starts[1:-1] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
         return np.flatnonzero(starts[:-1])
 
-    def _ids(self, chunks: list[str]) -> list[bytes]:
+    def _library(self, chunks: list[str]) -> tuple[list[int], list[int]]:
+        """Number of ids of each chunk, and all ids. Words go to the library as lines of one text, which keeps them apart."""
+        words = [c for c in chunks if not c.isspace()]
+        spaces = [c for c in chunks if c.isspace()]
+        lines = np.array(self.model.encode("\n".join([*words, ""]), add_special_tokens=False).ids, np.int64)
+        ends = np.flatnonzero(lines == self.line)
+        counts = np.diff(ends, prepend=-1) - 1
+        others = [e.ids for e in self.model.encode_batch_fast(spaces, add_special_tokens=False)]
+        place = {c: k for k, c in enumerate([*words, *spaces])}
+        counts, ids = np.append(counts, [len(o) for o in others]).astype(np.int64), np.append(lines[lines != self.line], [i for o in others for i in o])
+        at = np.array([place[c] for c in chunks], np.int64)
+        return counts[at], ids[ranges((np.cumsum(counts) - counts)[at], counts[at])]
+
+    def _places(self, chunks: list[str]) -> np.ndarray:
+        """Where the ids of each chunk are in the table, which has them after this."""
         new = [c for c in chunks if c not in self.kept]
-        made = {c: np.array(e.ids, ID).tobytes() for c, e in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-        found = [made[c] if c in made else self.kept[c] for c in chunks]
-        if len(self.kept) + len(new) > KEPT_WORDS:
-            self.kept.clear()
-        self.kept |= {c: i for c, i in made.items() if len(c) <= self.KEPT_BYTES}
-        return found
+        if len(self.kept) + len(new) > KEPT_CHUNKS or len(self.ids) > 8 * KEPT_CHUNKS:
+            self.kept, self.ids, self.sizes, new = {}, self.ids[:0], self.sizes[:0], chunks
+        for at in range(0, len(new), 50_000):
+            part = new[at : at + 50_000]
+            sizes, ids = self._library(part)
+            self.kept.update(zip(part, range(len(self.sizes), len(self.sizes) + len(part)), strict=True))
+            self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids.astype(ID))
+        return np.fromiter(map(self.kept.__getitem__, chunks), np.int64, len(chunks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each text, all ids in order); texts: strings without nulls."""
@@ -119,10 +141,10 @@ class ByteTokenizer:
         raw = string_bytes(cut)
         starts = self._starts(raw, np.concatenate([[0], ends[:-1]]))
         at, chunks = numbered(raw, starts)
-        made = self._ids(chunks.to_pylist())
-        table, sizes = np.frombuffer(b"".join(made), ID), np.array([len(m) // 4 for m in made], np.int64)
-        ids = table[ranges((np.cumsum(sizes) - sizes)[at], sizes[at])]
-        before = np.concatenate([[0], np.cumsum(sizes[at])])
+        at = self._places(chunks.to_pylist())[at]
+        sizes = self.sizes[at]
+        ids = self.ids[ranges((np.cumsum(self.sizes) - self.sizes)[at], sizes)]
+        before = np.concatenate([[0], np.cumsum(sizes)])
         counts = np.diff(before[np.searchsorted(starts, np.concatenate([[0], ends]))])
         if not pc.any(whole).as_py():
             return counts, ids
