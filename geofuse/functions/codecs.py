@@ -10,17 +10,23 @@
 
 Everything is built from Spark built-ins (aes_encrypt, try_aes_decrypt, sha1, sha2,
 base64, higher-order functions), so the codecs run inside generated code with no Python
-worker. Key bytes are parameters; they enter plans as binary literals.
+worker. Keys may be given as columns: `secret` puts one into a table of a single row and
+reads it in a subquery, so that plans and event logs name the column and not the key.
+
+`Codec` is what jobs need of a codec, as functions of columns. `standard_codec` has the formats above;
+a job takes any other one that is built of columns, pandas UDFs included.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -42,7 +48,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _key(k: bytes | str) -> Column:
+def secret(spark: SparkSession, value: bytes | str | int) -> Column:
+    """value as a column of a table with one row, which no plan shows."""
+    kind = {bytes: "binary", str: "string", int: "bigint"}[type(value)]
+    row = (bytearray(value) if isinstance(value, bytes) else value,)
+    return spark.createDataFrame([row], f"secret {kind}").scalar()
+
+
+def _key(k: bytes | str | Column) -> Column:
+    if isinstance(k, Column):
+        return k
     if isinstance(k, str):
         k = bytes.fromhex(k)
     return F.lit(bytearray(k))
@@ -60,19 +75,19 @@ def from_b64url(text: Column) -> Column:
     return F.when(valid, F.try_to_binary(std, F.lit("base64")))
 
 
-def encrypt_id(plain: Column | str, key: bytes | str) -> Column:
+def encrypt_id(plain: Column | str, key: bytes | str | Column) -> Column:
     """Stored id of a plain id: base64url(IV ‖ AES-GCM ciphertext ‖ tag). Random IV."""
     return b64url(F.aes_encrypt(F.encode(_col(plain), "UTF-8"), _key(key), F.lit("GCM")))
 
 
-def decrypt_id(stored: Column | str, key: bytes | str) -> Column:
+def decrypt_id(stored: Column | str, key: bytes | str | Column) -> Column:
     """Plain id of a stored id; NULL when not base64url, too short, or not authentic."""
     raw = from_b64url(_col(stored))
     ok = F.octet_length(raw) >= 28
     return F.when(ok, F.decode(F.try_aes_decrypt(raw, _key(key), F.lit("GCM")), "UTF-8"))
 
 
-def encode_token(plain: Column | str, ts_seconds: Column | str, client_id: int | Column, scheme_key: bytes | str) -> Column:
+def encode_token(plain: Column | str, ts_seconds: Column | str, client_id: int | Column, scheme_key: bytes | str | Column) -> Column:
     """Transaction token for a plain id; NULL when the plain id is NULL."""
     plain = _col(plain)
     client = client_id if isinstance(client_id, Column) else F.lit(int(client_id))
@@ -89,12 +104,12 @@ def encode_token(plain: Column | str, ts_seconds: Column | str, client_id: int |
 
 
 def encode_token_from_stored(
-    stored: Column | str, base_key: bytes | str, ts_seconds: Column | str, client_id: int | Column, scheme_key: bytes | str
+    stored: Column | str, base_key: bytes | str | Column, ts_seconds: Column | str, client_id: int | Column, scheme_key: bytes | str | Column
 ) -> Column:
     return encode_token(decrypt_id(stored, base_key), ts_seconds, client_id, scheme_key)
 
 
-def decode_token(token: Column | str, scheme_key: bytes | str) -> Column:
+def decode_token(token: Column | str, scheme_key: bytes | str | Column) -> Column:
     """Struct(location_id, timestamp, enc_client_id, tier) of a token; NULL fields when bad."""
     token = _col(token)
     body = token.substr(F.lit(1), F.length(token) - F.lit(2))
@@ -137,24 +152,47 @@ def key_bytes(key_str: str) -> bytes:
         return key_str.encode("utf-8")[:32]
 
 
-def keyed_digest(value: Column | str, key_str: str) -> Column:
-    """base64url of SHA-256(key bytes ‖ UTF-8 value) without padding (43 characters)."""
-    digest = F.unhex(F.sha2(F.concat(F.lit(bytearray(key_bytes(key_str))), F.encode(_col(value), "UTF-8")), 256))
-    return F.regexp_replace(F.translate(F.base64(digest), "+/\r\n", "-_"), "=+$", "")
+def keyed_digest(value: Column | str, key: str | Column) -> Column:
+    """base64url of SHA-256(key bytes ‖ UTF-8 value) without padding (43 characters). key: text, or a column of bytes."""
+    known = key if isinstance(key, Column) else F.lit(bytearray(key_bytes(key)))
+    digest = F.unhex(F.sha2(F.concat(known, F.encode(_col(value), "UTF-8")), 256))
+    return F.translate(F.base64(digest), "+/=", "-_")
 
 
 def poly_seed(key_str: str) -> int:
-    kb = key_bytes(key_str)[:8]
-    return int.from_bytes(kb.ljust(8, b"\x00") if len(kb) < 8 else kb, "big") & MASK63
+    return int.from_bytes(key_bytes(key_str)[:8].ljust(8, b"\x00"), "big") & MASK63
 
 
-def poly_hash(value: Column | str, key_str: str) -> Column:
-    """(Σ byte_i · prime_i over 21 zero-padded ASCII bytes) XOR seed, masked to 63 bits, as text."""
-    v = _col(value)
+def poly_hash(value: Column | str, key: str | Column) -> Column:
+    """(Σ byte_i · prime_i over 21 zero-padded ASCII bytes) XOR seed, masked to 63 bits, as text. key: text, or a column with its seed."""
+    v, seed = _col(value), key if isinstance(key, Column) else F.lit(poly_seed(key))
 
     def term(nth: int, prime: int) -> Column:
         code = F.ascii(F.substring(v, nth, 1))
         return F.when(code > 127, 63).otherwise(code) * prime
 
     total = reduce(add, (term(i, p) for i, p in enumerate(POLY_PRIMES, 1))).cast("bigint")
-    return F.when(v.isNotNull(), total.bitwiseXOR(F.lit(poly_seed(key_str))).bitwiseAND(F.lit(MASK63)).cast("string"))
+    return F.when(v.isNotNull(), total.bitwiseXOR(seed).bitwiseAND(F.lit(MASK63)).cast("string"))
+
+
+@dataclass(frozen=True)
+class Codec:
+    """How jobs read and make identifiers."""
+
+    #: Plain id of a stored one; null where it can't be read.
+    open_id: Callable[[Column], Column]
+    #: Token of a plain id, epoch seconds and the encoding client.
+    make_token: Callable[[Column, Column, Column], Column]
+    #: Struct with location_id, timestamp and enc_client_id of a token; nulls where it can't be read.
+    open_token: Callable[[Column], Column]
+    #: Stable id of a plain id, namespace, decoding and encoding client, and tier.
+    stable_id: Callable[[Column, Column, Column, Column, Column], Column] = stable_id
+
+
+def standard_codec(spark: SparkSession, base_key: bytes, scheme_key: bytes) -> Codec:
+    base, scheme = secret(spark, base_key), secret(spark, scheme_key)
+    return Codec(
+        open_id=lambda stored: decrypt_id(stored, base),
+        make_token=lambda plain, seconds, client: encode_token(plain, seconds, client, scheme),
+        open_token=lambda token: decode_token(token, scheme),
+    )

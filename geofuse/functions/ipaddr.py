@@ -184,3 +184,23 @@ def with_ipv6_hex(df, src: str, out: str):
     ok = src_c.isNotNull() & ~src_c.contains("%") & F.coalesce(f.rlike(_FULL_V6_RE), F.lit(False))
     hex_text = F.upper(F.concat(*[F.lpad(g.getItem(i), 4, "0") for i in range(8)]))
     return df.withColumn(out, F.when(ok, hex_text)).drop("_v6_q", "_v6_t", "_v6_m", "_v6_f", "_v6_g")
+
+
+def ipv4_blocks(low: Column | str, high: Column | str) -> Column:
+    """The fewest aligned blocks that make up the addresses from low to high: an array of (bits, block).
+
+    A block holds the 2^bits addresses whose value without its last `bits` bits is `block`. Halving the range again and
+    again, a block is split off wherever an end is odd, so there are two of each size at most.
+    """
+    size = F.sequence(F.lit(0), F.lit(32))
+
+    def split_off(bits: Column) -> Column:
+        unit = F.pow(F.lit(2), bits).cast("bigint")
+        first, end = F.floor((_col(low) + unit - 1) / unit), F.floor((_col(high) + 1) / unit)
+
+        def block(number: Column, odd: Column) -> Column:
+            return F.when((first < end) & (odd % 2 == 1), F.struct(bits.alias("bits"), number.alias("block")))
+
+        return F.array(block(first, first), block(end - 1, end))
+
+    return F.array_compact(F.flatten(F.transform(size, split_off)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geofuse.functions.ipaddr import (
     IPV4_LEVELS,
     IPV6_LEVELS,
+    ipv4_blocks,
     ipv4_hex,
     ipv4_to_long,
     is_canonical_ipv4,
@@ -23,6 +24,10 @@ from geofuse.functions.ipaddr import (
 from geofuse.sources.tables import DICTIONARY_COLUMNS
 
 
+#: Addresses that one row lists at once.
+STRETCH = 1 << 16
+
+
 def v6_dictionary(builds: DataFrame) -> DataFrame:
     """The IPv6 part of the dictionary, all columns unchanged."""
     return builds.filter(F.col("start_ip").contains(":"))
@@ -42,6 +47,16 @@ def v4_ranges(builds: DataFrame) -> DataFrame:
     )
 
 
+def v4_blocks(builds: DataFrame) -> DataFrame:
+    """Usable IPv4 ranges, one row for each aligned block of addresses that a range is made of: bits and block.
+
+    An address lies in a range if its value without the last `bits` bits is the `block` of one of its rows.
+    """
+    ok = is_canonical_ipv4("start_ip") & is_canonical_ipv4("end_ip")
+    ranges = builds.filter(ok).withColumns({"_lo": ipv4_to_long("start_ip"), "_hi": ipv4_to_long("end_ip")}).filter("_lo <= _hi")
+    return ranges.select(*builds.columns, F.explode(ipv4_blocks("_lo", "_hi")).alias("_b")).select(*builds.columns, "_b.bits", "_b.block")
+
+
 def v6_ranges(builds: DataFrame) -> DataFrame:
     """IPv6 ranges with upper-cased hex ends `lo`/`hi`, cascade level `lvl` and prefix `pfx`."""
     r = (
@@ -72,8 +87,8 @@ def prefix_level(builds: DataFrame) -> DataFrame:
 def explode_ipv4(builds: DataFrame) -> DataFrame:
     """One row per distinct (build_dt, address, start_ip, end_ip) of the usable IPv4 ranges.
 
-    Ranges are deduplicated before exploding, so duplicate dictionary rows cost nothing;
-    each range becomes a generator over its own addresses inside one task.
+    Ranges are deduplicated before exploding, so duplicate dictionary rows cost nothing. Wide ones are cut into
+    stretches of STRETCH addresses, which go to different tasks.
     """
     ranges = (
         builds.filter(is_canonical_ipv4("start_ip") & is_canonical_ipv4("end_ip"))
@@ -83,7 +98,10 @@ def explode_ipv4(builds: DataFrame) -> DataFrame:
         .withColumn("_hi", ipv4_to_long("end_ip"))
         .filter(F.col("_lo") <= F.col("_hi"))
     )
-    return ranges.withColumn("_ip", F.explode(F.sequence("_lo", "_hi"))).select(
+    starts = F.explode(F.sequence("_lo", "_hi", F.lit(STRETCH))).alias("_from")
+    parts = ranges.select("build_dt", "start_ip", "end_ip", "_hi", starts).repartition("build_dt", "_from")
+    ends = F.least("_hi", F.col("_from") + (STRETCH - 1))
+    return parts.withColumn("_ip", F.explode(F.sequence("_from", ends))).select(
         "build_dt", long_to_ipv4("_ip").alias("ip_address"), "start_ip", "end_ip"
     )
 
@@ -177,6 +195,7 @@ __all__ = [
     "DICTIONARY_COLUMNS",
     "v6_dictionary",
     "v4_ranges",
+    "v4_blocks",
     "v6_ranges",
     "prefix_level",
     "explode_ipv4",

@@ -9,9 +9,9 @@ Plan shape, for either address family:
 2. **Serving builds.** build_dates is expanded to one row per served day (start and end
    inclusive; reversed rows serve nothing) and broadcast after a bounded size check; keys
    join it by equality on the day instead of a BETWEEN nested loop.
-3. **Range match at key level.** IPv4: either the exact-text equi-join against the
-   exploded address table plus a back-join to the ranges, or the prefix-bucketed range
-   join that never lists addresses. IPv6: the prefix-bucketed range join on upper-case
+3. **Range match at key level.** IPv4: an equality join with the aligned blocks that ranges
+   are made of, the prefix-bucketed range join, or an equality join with a stored
+   table of single addresses and back to the ranges. IPv6: the prefix-bucketed range join on upper-case
    32-hex values with the cascade's levels, then the winning level per address text (or
    per address and build) by a window over the key-level matches.
 4. **Expansion.** Key-level matches are joined back to the lookup rows. Addresses that
@@ -23,6 +23,7 @@ computed from key-level rows weighted by `n` and never expand.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,11 +32,12 @@ from pyspark.sql import functions as F
 
 from geofuse.functions.ipaddr import (
     ipv4_hex,
+    ipv4_to_long,
     is_canonical_ipv4,
     with_ipv6_hex,
 )
 from geofuse.functions.timeconv import utc_date_from_ntz
-from geofuse.operators.dictionary import explode_ipv4, v4_ranges, v6_ranges
+from geofuse.operators.dictionary import v4_blocks, v4_ranges, v6_ranges
 from geofuse.operators.rangejoin import level_counts, prefix_range_join
 from geofuse.operators.skew import HOT_SHARE, fits, hot_keys, salted_join
 from geofuse.sources.store import kept
@@ -135,11 +137,24 @@ def _v6_keys(keys: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- key-level matches
 
 
-def v4_matches(keys: DataFrame, builds: DataFrame, build_dates: DataFrame, method: str = "ranges") -> DataFrame:
+def _in_blocks(keys: DataFrame, blocks: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Keys joined to the aligned blocks that hold their address, by equality, and that of the columns in `also`.
+
+    Each key looks for one block of every size that the dictionary has: 33 at most.
+    """
+    sizes = sorted(r["bits"] for r in blocks.select("bits").distinct().collect())
+    value = ipv4_to_long("ip_address")
+    sought = F.explode(F.array(*(F.struct(F.lit(b).alias("bits"), F.shiftright(value, b).alias("block")) for b in sizes)) if sizes else F.expr("array_repeat(struct(0 AS bits, 0L AS block), 0)"))
+    return keys.select("*", sought.alias("_b")).select(*keys.columns, "_b.*").join(blocks, [*also, "bits", "block"]).drop("bits", "block")
+
+
+def v4_matches(
+    keys: DataFrame, builds: DataFrame, build_dates: DataFrame, method: str = "ranges", addresses: DataFrame | None = None
+) -> DataFrame:
     """Key-level IPv4 matches: (ip_address, event_date, n, build_dt, dictionary columns).
 
-    method='ranges' uses the prefix-bucketed range join; method='exploded' joins the exact
-    address text against the exploded address table and back to the ranges.
+    method='ranges' uses the prefix-bucketed range join, 'blocks' an equality join with aligned blocks of
+    addresses, and 'addresses' one with a table of single addresses, as publish.store_addresses writes it.
     """
     srv = serving(build_dates)
     k4 = _v4_keys(keys)
@@ -151,11 +166,11 @@ def v4_matches(keys: DataFrame, builds: DataFrame, build_dates: DataFrame, metho
         counts = level_counts(v4_ranges(builds))
         m = prefix_range_join(kb.withColumn("v", ipv4_hex("ip_address")), ranges, "v", ["build_dt"], counts=counts)
         return m.drop("v", "lo", "hi", "pfx", "lvl")
-    if method == "exploded":
-        exploded = explode_ipv4(dictionary)
-        hits = kb.join(exploded, ["build_dt", "ip_address"])
+    if method == "blocks":
+        return _in_blocks(kb, v4_blocks(dictionary), ["build_dt"])
+    if method == "addresses":
         ranges = v4_ranges(dictionary).drop("lo", "hi", "lvl", "pfx")
-        return hits.join(ranges, ["build_dt", "start_ip", "end_ip"])
+        return kb.join(addresses, ["build_dt", "ip_address"]).join(ranges, ["build_dt", "start_ip", "end_ip"])
     raise ValueError(f"unknown IPv4 match method {method!r}")
 
 
@@ -189,9 +204,11 @@ def expand(lookups: DataFrame, matches: DataFrame, keys: DataFrame, share: float
     return salted_join(lk, matches.drop("n"), KEY, hot, spread_cols=SPREAD)
 
 
-def match_ipv4(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame, method: str = "exploded") -> DataFrame:
+def match_ipv4(
+    lookups: DataFrame, builds: DataFrame, build_dates: DataFrame, method: str = "blocks", addresses: DataFrame | None = None
+) -> DataFrame:
     keys = lookup_keys(lookups)
-    return expand(lookups, v4_matches(keys, builds, build_dates, method), keys).select(*MATCH_COLUMNS)
+    return expand(lookups, v4_matches(keys, builds, build_dates, method, addresses), keys).select(*MATCH_COLUMNS)
 
 
 def match_ipv4_ranges(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
@@ -329,12 +346,9 @@ def latest_build_per_ip(lookups: DataFrame, builds: DataFrame) -> DataFrame:
         lookups.select("ip_address")
         .filter(is_canonical_ipv4("ip_address") & ~F.col("ip_address").contains(":"))
         .distinct()
-        .withColumn("v", ipv4_hex("ip_address"))
-        .withColumn("_k", F.lit(1))
     )
-    ranges = v4_ranges(builds).withColumn("_k", F.lit(1))
-    m = prefix_range_join(ips, ranges, "v", ["_k"], counts=level_counts(ranges))
-    width = F.conv("hi", 16, 10).cast("bigint") - F.conv("lo", 16, 10).cast("bigint")
+    m = _in_blocks(ips, v4_blocks(builds))
+    width = ipv4_to_long("end_ip") - ipv4_to_long("start_ip")
     pick = F.struct(
         (-F.unix_date("build_dt")).alias("neg_day"),
         width.alias("width"),

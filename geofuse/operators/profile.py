@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from geofuse.functions.ipaddr import ip_family, ipv4_block24, is_canonical_ipv4, with_ipv6_hex
 from geofuse.functions.timeconv import (
     epoch_seconds_from_ms,
-    floor_div,
     epoch_seconds_from_ntz,
+    floor_div,
+    ntz_epoch_micros,
     utc_date_from_ntz,
     utc_date_from_seconds,
 )
@@ -212,8 +213,7 @@ def approx_distinct_ips_per_build(
 
 def approx_arrival_delay(lookups: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per UTC event day: rows and approximate p50/p95/p99 of arrival delay in seconds."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("received_at"))
-    delay = floor_div(micros, 1_000_000)
+    delay = floor_div(ntz_epoch_micros("received_at") - ntz_epoch_micros("event_ts"), 1_000_000)
     return (
         lookups.filter(F.col("event_ts").isNotNull())
         .withColumn("delay", delay)

@@ -12,7 +12,7 @@ from geofuse.operators import history as H
 from geofuse.operators import settings as S
 from geofuse.operators import telemetry as TM
 from geofuse.session import fresh_dir
-from geofuse.sources import store
+from geofuse.sources import logs
 from geofuse.sources import tables as T
 
 LOOKUP_KEYS = ["log_retention_days", "namespace_guid", "client_id", "missing_key"]
@@ -69,8 +69,8 @@ def export_history(spark: SparkSession, base: str) -> DataFrame:
 def purge_logs(spark: SparkSession, base: str, now: dt.datetime = PURGE_NOW) -> DataFrame:
     """Copy both logs into a fresh work root, apply retention there and report the counts."""
     root = fresh_dir(spark, "logs")
-    store.replace(T.job_log(spark, base), root, "job_log")
-    store.replace(T.app_logs(spark, base), root, "app_logs")
+    logs.append(T.job_log(spark, base), root, "job_log")
+    logs.append(T.app_logs(spark, base), root, "app_logs")
     days = S.retention_days(T.app_config(spark, base)).collect()[0]["retention_days"]
     return H.purge_logs(spark, root, int(days), now)
 

@@ -21,8 +21,8 @@ def _three(spark: SparkSession, base: str):
 
 
 def match_ipv4(spark: SparkSession, base: str) -> DataFrame:
-    """IPv4 lookups matched by exact address text against the exploded address table."""
-    return M.match_ipv4(*_three(spark, base), method="exploded")
+    """IPv4 lookups matched by equality with the aligned blocks of addresses that ranges are made of."""
+    return M.match_ipv4(*_three(spark, base), method="blocks")
 
 
 def match_ipv4_ranges(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ are replaced, and rerunning the same input yields the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,19 @@ def publish_dictionary(builds: DataFrame, build_dates: DataFrame, root: str) ->
     return _published(builds.sparkSession, f"{root}/v6_ranges", V6_COLUMNS)
 
 
+def store_addresses(builds: DataFrame, table: str, path: str, buckets: int = 200) -> DataFrame:
+    """Write every IPv4 address of the dictionary to a table of the catalogue, bucketed by what matching joins on.
+
+    match_ipv4 with method 'addresses' then shuffles the lookups alone. Parquet's Bloom filters let readers
+    that look for single addresses skip most row groups.
+    """
+    keys = ["build_dt", "ip_address"]
+    rows = D.explode_ipv4(builds).repartition(buckets, *keys)  # so each bucket is one file
+    writer = rows.write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys).option("path", path)
+    writer.option("parquet.bloom.filter.enabled#ip_address", "true").saveAsTable(table)
+    return builds.sparkSession.table(table)
+
+
 def _published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Columns of a published table, which may have no rows and so no files to tell their types."""
     return spark.read.schema(", ".join(f"{c} {TYPES.get(c, 'string')}" for c in columns)).parquet(path).select(*columns)
@@ -99,14 +113,28 @@ def enrich_published(
     )
 
 
-def rotate_dictionary(spark: SparkSession, path: str, old_key: bytes, new_key: bytes) -> DataFrame:
-    """Re-encrypt the stored ids of a dictionary laid out by build, in place.
+def rotate_dictionary(spark: SparkSession, root: str, name: str, old_key: bytes, new_key: bytes, rotation: str, at_once: int = 4) -> DataFrame:
+    """Re-encrypt the stored ids of a dictionary table, build by build, into a new version of it.
 
-    New rows are staged first, and then each build's folder is replaced as a whole: if the job fails
-    while it works, the old rows stay.
+    Until all builds are done, readers get the old version with the old key. If the job stops, the next
+    call with the same `rotation` does only the builds that are missing. Some builds are done at once, since
+    each may be small.
     """
-    store.replace_partitions(rotate_keys(spark.read.parquet(path), old_key, new_key), path, ["build_dt"])
-    return spark.read.parquet(path)
+    source = store.current_path(spark, root, name)
+    if source.endswith(rotation):
+        return store.read(spark, root, name)
+    rows, target = spark.read.parquet(source), store.unfinished(spark, root, name, rotation)
+    done = set(store.finished_partitions(spark, target, "build_dt"))
+    left = [r["build_dt"] for r in rows.select("build_dt").distinct().collect() if str(r["build_dt"]) not in done]
+
+    def rotate(build: dt.date) -> None:
+        own = rotate_keys(rows.filter(F.col("build_dt") == F.lit(build)), old_key, new_key)
+        store.replace_partition(own.drop("build_dt"), target, "build_dt", build)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(rotate, sorted(left)))
+    store.finish(spark, target)
+    return store.read(spark, root, name)
 
 
 def reload_tables(spark: SparkSession, base: str, root: str) -> DataFrame:

@@ -65,6 +65,32 @@ def replace(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     return path
 
 
+def unfinished(spark: SparkSession, root: str, name: str, tag: str) -> str:
+    """Folder of a version that is written in several steps: the one begun under this tag, or a new one.
+
+    Readers don't see it before finish().
+    """
+    table_dir = f"{root.rstrip('/')}/{name}"
+    fs, p = _fs(spark, table_dir)
+    begun = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    version = next((n for n in begun if n.endswith(f"-{tag}")), f"v{int(time.time() * 1000):015d}-{tag}")
+    return f"{table_dir}/{version}"
+
+
+def finished_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the column whose folders were written to their end."""
+    fs, p = _fs(spark, path)
+    folders = [st.getPath() for st in fs.listStatus(p)] if fs.exists(p) else []
+    own = [f for f in folders if f.getName().startswith(f"{column}=") and fs.exists(f.suffix(f"/{SUCCESS}"))]
+    return [f.getName().split("=", 1)[1] for f in own]
+
+
+def finish(spark: SparkSession, path: str) -> None:
+    """Make a version that was written in steps the current one."""
+    fs, p = _fs(spark, path)
+    fs.create(p.suffix(f"/{SUCCESS}"), True).close()
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """df from a table written once, so that several readers don't each compute it.
 

@@ -9,6 +9,10 @@ Exactly once: the batch's matches and its counts are written to partitions named
 batch id, each replaced as a whole. If the query stops after writing but before
 committing, the restart replays the same batch id and overwrites the same partitions, so
 nothing is lost or counted twice. Progress lives in the checkpoint folder.
+
+Hits per build and tier are a running count. Each batch adds its own to the totals that the batch before
+it left, and writes the new totals beside them. So they can be read after every batch, go on after a stop,
+and come out the same when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -32,14 +36,24 @@ def enrich_batch(batch: DataFrame, builds: DataFrame, build_dates: DataFrame) ->
     return M.expand(batch, matches, keys).select(*STREAM_COLUMNS)
 
 
+TOTALS = "build_dt date, tier string, hits bigint"
+
+
+def _totals(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Totals after the last finished batch, or after the last one before a given batch."""
+    done = [int(b) for b in store.finished_partitions(spark, f"{out}/tier_hits", "batch_id") if before is None or int(b) < before]
+    if not done:
+        return spark.createDataFrame([], TOTALS)
+    return spark.read.schema(TOTALS).parquet(f"{out}/tier_hits/batch_id={max(done)}")
+
+
 def _batch_writer(builds: DataFrame, build_dates: DataFrame, out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         matched = enrich_batch(batch, builds, build_dates)
         written = store.replace_partition(matched, f"{out}/matches", "batch_id", batch_id)
-        tiers = written.groupBy("build_dt", F.coalesce(F.col("tier"), F.lit("T0")).alias("tier")).agg(
-            F.count(F.lit(1)).alias("hits")
-        )
-        store.replace_partition(tiers, f"{out}/tier_hits", "batch_id", batch_id)
+        own = written.select("build_dt", F.coalesce("tier", F.lit("T0")).alias("tier"), F.lit(1).cast("bigint").alias("hits"))
+        sums = own.unionByName(_totals(batch.sparkSession, out, batch_id)).groupBy("build_dt", "tier").agg(F.sum("hits").alias("hits"))
+        store.replace_partition(sums.coalesce(1), f"{out}/tier_hits", "batch_id", batch_id)
         counts = batch.agg(F.count(F.lit(1)).alias("rows_in")).join(
             written.agg(F.count(F.lit(1)).alias("rows_matched")), how="inner", on=F.lit(True)
         )
@@ -59,7 +73,7 @@ def start_enrichment(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over `source` files; matches, tier partials and counts land under `out`."""
+    """Start the stream over `source` files; matches, running totals and counts land under `out`."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     writer = stream.writeStream.foreachBatch(_batch_writer(builds, build_dates, out)).option(
         "checkpointLocation", checkpoint
@@ -74,8 +88,8 @@ def enriched(spark: SparkSession, out: str) -> DataFrame:
 
 
 def tier_hits(spark: SparkSession, out: str) -> DataFrame:
-    """Running hits per (build, tier): the sum of the per-batch partials."""
-    return spark.read.parquet(f"{out}/tier_hits").groupBy("build_dt", "tier").agg(F.sum("hits").cast("bigint").alias("hits"))
+    """Hits per (build, tier) over all batches so far."""
+    return _totals(spark, out)
 
 
 def batch_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -14,9 +14,6 @@ from geofuse.functions import sqlfuncs
 from geofuse.operators import insights as I
 from geofuse.operators.entitlements import license_gate
 from geofuse.operators.views import view_spans
-from geofuse.plans.publish import rotate_dictionary
-from geofuse.session import fresh_dir
-from geofuse.sources import store
 from geofuse.sources.tables import DICTIONARY_COLUMNS
 
 KEY, OTHER = bytes(range(16)), bytes(range(1, 17))
@@ -96,15 +93,6 @@ def test_sql_functions_agree_with_the_column_codecs(spark):
     assert (none.back, none.again, none.token, none.a, none.b, none.t) == (None,) * 6
 
 
-def test_rotation_keeps_rows_and_what_does_not_decrypt(spark, tables):
-    path = fresh_dir(spark, "test-rotation")
-    plain = F.col("enc_location_id")
-    stored = tables[1].withColumn("enc_location_id", F.when(plain == "six", plain).otherwise(C.encrypt_id(plain, KEY)))
-    store.replace_partitions(stored, path, ["build_dt"])
-    done = rotate_dictionary(spark, path, KEY, OTHER).select("build_dt", "start_ip", F.coalesce(C.decrypt_id("enc_location_id", OTHER), "enc_location_id"))
-    assert rows(done) == rows(tables[1].select("build_dt", "start_ip", "enc_location_id"))
-
-
 def test_only_the_selected_active_key_opens_the_gate(spark):
     # Made-up licence with two keys.
     entries = [{"api_key_id": 7, "status": "ACTIVE", "allow_encrypt": True, "allow_decrypt": "true", "allow_tx": True}, {"api_key_id": 8, "status": "EXPIRED", "allow_encrypt": True}]

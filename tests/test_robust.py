@@ -12,7 +12,7 @@ from geofuse.operators.entitlements import mask_license_json
 from geofuse.operators.history import JobRun, record_job
 from geofuse.plans.publish import daily_enrich_window
 from geofuse.session import fresh_dir
-from geofuse.sources import store
+from geofuse.sources import logs
 from geofuse.sources import tables as T
 
 
@@ -41,7 +41,7 @@ def test_no_form_of_access_shows_a_whole_key(spark):
 def test_long_error_is_logged_whole(spark):
     root, error = fresh_dir(spark, "test-jobs"), "e" * 5000
     record_job(spark, root, JobRun("j", "ENCRYPT", dt.datetime(2026, 1, 1), "FAILED", error_msg=error))
-    assert store.read(spark, root, "job_log").first().error_msg == error
+    assert logs.read(spark, root, "job_log").first().error_msg == error
 
 
 def test_days_without_matches_and_reruns(spark, sf01):
