@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import escape
 from html.parser import HTMLParser
@@ -58,9 +59,12 @@ class Block:
 
 @dataclass
 class Open:
+    """An open tag, with the features that it and the tags around it give to blocks inside."""
+
     tag: str
-    features: list[int] = field(default_factory=list)
-    marked: bool = False
+    own: frozenset[int]
+    features: frozenset[int]
+    marked: bool
 
 
 class BlockReader(HTMLParser):
@@ -71,8 +75,21 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[Open] = []
         self.parts: list[str] = []
+        self.number: Counter[str] = Counter()  # open tags of each kind
         self.unseen = self.links = self.linked = 0
 
+    def push(self, tag: str, own: frozenset[int], marked: bool) -> None:
+        around = self.open[-1] if self.open else Open("", frozenset(), frozenset(), False)
+        self.open.append(Open(tag, own, around.features | own, marked or around.marked))
+        self.number[tag] += 1
+        self.unseen += tag in UNSEEN
+
+    def pop(self) -> Open:
+        last = self.open.pop()
+        self.number[last.tag] -= 1
+        self.unseen -= last.tag in UNSEEN
+        return last
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in INLINE:
             self.links += tag == "a"
@@ -81,14 +98,16 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         if tag in ("body", "article", "main") and self.unseen:  # an unclosed head ends here
-            self.open, self.unseen = [o for o in self.open if o.tag not in UNSEEN], 0
+            left = [self.pop() for _ in range(len(self.open))]
+            for o in reversed(left):
+                if o.tag not in UNSEEN:
+                    self.push(o.tag, o.own, o.marked)
         if tag in ("p", "li") and self.open and self.open[-1].tag == tag:
-            self.open.pop()
+            self.pop()
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         found = {f"<{tag}>", *(w if w in WORDS else w.removesuffix("s") for w in re.split("[^a-z]+", names))}
-        features = [FEATURES[w] for w in found if w in FEATURES and w not in TEXT_FEATURES]
-        self.open.append(Open(tag, features, any(k == "data-main" for k, _ in attrs)))
-        self.unseen += tag in UNSEEN
+        own = frozenset(FEATURES[w] for w in found if w in FEATURES and w not in TEXT_FEATURES)
+        self.push(tag, own, any(k == "data-main" for k, _ in attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in INLINE:
@@ -100,10 +119,8 @@ class BlockReader(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         self.end_block()
-        at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k].tag == tag), None)
-        if at is not None:
-            self.unseen -= sum(o.tag in UNSEEN for o in self.open[at:])
-            del self.open[at:]
+        while self.number[tag] and self.pop().tag != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -117,8 +134,8 @@ class BlockReader(HTMLParser):
             own = ["short" if words < 6 else "medium" if words < 25 else "long", "bias"]
             own += ["ends a sentence"] * (text[-1] in ".!?…\"”»") + ["first"] * (not self.blocks)
             own += ["mostly links"] * (2 * self.linked > len(raw)) + ["some links"] * (0 < 2 * self.linked <= len(raw))
-            features = {f for o in self.open for f in o.features} | {FEATURES[f] for f in own}
-            self.blocks.append(Block(text, sorted(features), any(o.marked for o in self.open)))
+            features = {FEATURES[f] for f in own} | (self.open[-1].features if self.open else set())
+            self.blocks.append(Block(text, sorted(features), bool(self.open) and self.open[-1].marked))
         self.parts, self.linked, self.links = [], 0, 0
 
 
@@ -240,7 +257,10 @@ def main_text(html: str, chain: Chain) -> str:
 
 def train(pages: DataFrame) -> Chain:
     """Fit to labelled pages that are filled with the texts of at most SAMPLE_PAGES rows of column html."""
-    rows = pages.filter("html is not null").select("html").orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
+    known = pages.filter("html is not null").select("html", F.xxhash64("html").alias("h"))
+    # Hashes come first, so that tasks don't send on pages that aren't chosen.
+    chosen = [r["h"] for r in known.select("h").distinct().orderBy("h").limit(SAMPLE_PAGES).collect()]
+    rows = known.filter(F.col("h").isin(chosen)).groupBy("h").agg(F.first("html").alias("html")).orderBy("h").collect()
     texts = [b.text for r in rows for b in read_blocks(r["html"])]
     return fit(labelled_pages(texts + FILLING, LABELLED_PAGES))
 

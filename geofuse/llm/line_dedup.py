@@ -1,10 +1,13 @@
-"""Delete passages that earlier documents already hold, sentence by sentence.
+"""Delete passages that earlier documents already hold, found by winnowing over the hashes of their lines.
 
-Lines are cut at sentence ends. From each piece on, the fewest pieces that have PASSAGE_WORDS words or
-more are hashed together, and so are the fewest that end with it. Whatever run of pieces has so many
-words is made up of such stretches, and each of its copies has the same ones. So a stretch goes if its
-hash has an earlier place in the corpus, and what goes in all is every repeated run in its whole length,
-wherever its parts first stood. Texts are never compared in pairs.
+Lines are cut at sentence ends. From each piece on, the fewest pieces that have PASSAGE_WORDS words or more make a
+window, and so do the fewest that end with it. A window's fingerprint is its smallest piece hash. Neighbouring windows
+mostly share theirs, so few are selected, and yet two copies of a passage always have the same ones. The places of
+fingerprints are joined, and only windows around one that stands in several places are looked at further.
+
+From such a place a match is extended both ways, window by window: each goes if all its pieces stand in the
+same order somewhere earlier. What goes in all is every repeated run of PASSAGE_WORDS words or more in its whole length, wherever
+its parts first stood. Texts are never compared in pairs.
 
 Documents count in the order of doc_id (nulls first); rows with the same id and text count as one
 document and are treated alike. A piece only goes if an equal one stands earlier, so the first copy of
@@ -35,8 +38,8 @@ def _piece(text: Column, place: Column) -> Column:
     return F.struct(place.alias("place"), F.xxhash64(text).alias("h"), words.alias("words"))
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
-    """(_doc, g, first, last): hash and places of the shortest stretches of PASSAGE_WORDS words or more."""
+def _windows(docs: DataFrame) -> DataFrame:
+    """(_doc, g, first, last, low): hash, places and fingerprint (a piece's hash and place) of each window."""
     cut = F.transform(F.split("text", "\n"), lambda x, i: F.transform(F.split(x, SENTENCE_END), lambda s, k: _piece(F.trim(s), _place(i, k))))
     pieces = F.filter(F.flatten(cut), lambda x: x["h"] != F.xxhash64(F.lit("")))
     whole = docs.select("_doc", pieces.alias("pieces")).dropDuplicates(["_doc"])
@@ -47,25 +50,27 @@ def _stretches(docs: DataFrame) -> DataFrame:
     ahead = of_doc.orderBy("start").rangeBetween(0, PASSAGE_WORDS - 1)
     behind = of_doc.orderBy("end").rangeBetween(1 - PASSAGE_WORDS, 0)
 
-    def stretch(over, enough: Column) -> Column:
-        made = F.struct(F.xxhash64(F.collect_list("h").over(over)).alias("g"), F.min("place").over(over).alias("first"), F.max("place").over(over).alias("last"))
+    def window(over, enough: Column) -> Column:
+        made = F.struct(F.xxhash64(F.collect_list("h").over(over)).alias("g"), F.min("place").over(over).alias("first"), F.max("place").over(over).alias("last"), F.min(F.struct("h", "place")).over(over).alias("low"))
         return F.when(enough, made)
 
-    from_here = stretch(ahead, F.sum("words").over(ahead) >= PASSAGE_WORDS)
+    from_here = window(ahead, F.sum("words").over(ahead) >= PASSAGE_WORDS)
     # One that is long enough without its last piece; the others are among those from their first piece on.
-    to_here = stretch(behind, F.sum("words").over(behind) - F.col("words") >= PASSAGE_WORDS)
+    to_here = window(behind, F.sum("words").over(behind) - F.col("words") >= PASSAGE_WORDS)
     both = each.select("_doc", F.array(from_here, to_here).alias("both"))
     return both.select("_doc", F.explode(F.array_compact("both")).alias("x")).select("_doc", "x.*")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(_doc, runs): the runs of pieces (places of the first and last) to delete, for documents that have any.
+    """(_doc, _runs): the runs of pieces (places of the first and last) to delete, for documents that have any.
 
     docs: _doc, a struct without null that orders the documents, and text.
     """
-    stretches = stored(_stretches(docs), "stretches")
-    often = stored(stretches.groupBy("g").count().filter("count > 1").select("g"), "repeated-stretches")
-    again = stored(stretches.join(often, "g", "left_semi"), "repeated-places")
+    windows = stored(_windows(docs), "windows")
+    at = F.struct("_doc", "low.place")
+    selected = windows.groupBy(F.col("low.h").alias("print")).agg(F.min(at).alias("one"), F.max(at).alias("other"))
+    often = stored(selected.filter("one < other").select("print"), "repeated-prints")
+    again = stored(windows.withColumn("print", F.col("low.h")).join(often, "print", "left_semi").select("_doc", "g", "first", "last"), "repeated-places")
     place = F.struct("_doc", "first")
     firsts = stored(again.groupBy("g").agg(F.min(place).alias("earliest")), "first-places")
     later = again.join(firsts, "g").filter(place > F.col("earliest")).select("_doc", "first", "last")
@@ -75,14 +80,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     apart = later.withColumn("apart", F.when(F.col("first") <= reached, 0).otherwise(1))
     runs = apart.withColumn("run", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy("_doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return runs.groupBy("_doc").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return runs.groupBy("_doc").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
 
 
 def _left() -> Column:
-    """The lines of column text without the pieces that lie in `runs`; null for a line of which none is left."""
+    """The lines of column text without the pieces that lie in `_runs`; null for a line of which none is left."""
     lines = F.split("text", "\n")
     kept = F.transform(
-        lines, lambda x, i: F.filter(F.split(x, SENTENCE_END), lambda s, k: ~F.exists("runs", lambda r: _place(i, k).between(r["first"], r["last"])))
+        lines, lambda x, i: F.filter(F.split(x, SENTENCE_END), lambda s, k: ~F.exists("_runs", lambda r: _place(i, k).between(r["first"], r["last"])))
     )
 
     def joined(line: Column, pieces: Column) -> Column:
@@ -100,8 +105,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     doc = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("text"))
     keyed = docs.drop("removed_lines").withColumn("_doc", doc)
     runs = repeated_runs(keyed.select("_doc", "text").filter("text is not null"))
-    found = keyed.join(runs, "_doc", "left").withColumn("_left", F.when(F.col("runs").isNotNull(), _left()))
+    found = keyed.join(runs, "_doc", "left").withColumn("_left", F.when(F.col("_runs").isNotNull(), _left()))
     changed = F.filter(F.zip_with(F.split("text", "\n"), "_left", lambda a, b: a.eqNullSafe(b)), lambda same: ~same)
-    removed = F.when(F.col("runs").isNull(), 0).otherwise(F.size(changed))
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
-    return found.withColumns({"removed_lines": removed, "text": text}).drop("_doc", "runs", "_left")
+    removed = F.when(F.col("_runs").isNull(), 0).otherwise(F.size(changed))
+    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
+    return found.withColumns({"removed_lines": removed, "text": text}).drop("_doc", "_runs", "_left")

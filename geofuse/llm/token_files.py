@@ -34,6 +34,7 @@ BLOCK, LANES = 1024, 32
 FITTING = 0.95
 #: A file is closed once it has so many ids, so a writer holds no more than these and one document.
 FILE_IDS = 4 << 20
+READ_TASKS = 10_000
 SECTIONS = {
     "doc_id": "<i8", "doc_known": "u1", "doc_ids": "<u8",  # documents: id, whether it has one, number of ids
     "least": "<u4", "width": "u1", "word": "<u8", "exception": "<u8",  # blocks: smallest id, width, where its words and exceptions start
@@ -123,15 +124,22 @@ def file_parts(raw: bytes) -> dict[str, np.ndarray]:
     return parts
 
 
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI for pyarrow; without a scheme it lies where Spark's own tables would."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    scheme, host = uri.getScheme(), uri.getAuthority() or ""
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}{uri.getPath()}"
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Write the ids of all documents in ascending doc_id order; returns the stored manifest.
 
     docs: doc_id (nulls first) and text (null: empty); documents that share an id lie in the order of
-    their texts' hashes. folder: a URI that every executor reaches; by default a new one under the
-    shared checkpoint folder. Manifest: part and nth give the order of the files; path, n_docs, n_ids.
+    their texts' hashes. folder: one that every executor reaches, on a file system that pyarrow knows (file,
+    hdfs, s3a, gs, abfs); by default a new one under the shared checkpoint folder. Manifest: part and nth give the order of the files; path, n_docs, n_ids.
     """
-    folder = folder or fresh_dir(docs.sparkSession, "llm", "tokens")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = shared_uri(docs.sparkSession, folder or fresh_dir(docs.sparkSession, "llm", "tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -185,6 +193,6 @@ def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                         names=["doc_id", "start", "ids"],
                     )
 
-    # A file's row is a few bytes and its work is a few seconds: each goes to a task of its own.
-    spread = files.repartition(max(1, manifest.count()), "path")
+    # A file's row is a few bytes and its work is a few seconds: up to READ_TASKS files go to tasks of their own.
+    spread = files.repartition(min(READ_TASKS, max(1, manifest.count())), "path")
     return spread.mapInArrow(run, "doc_id long, start long, ids binary")
