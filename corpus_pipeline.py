@@ -23,10 +23,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates; rows without an id stay."""
-    groups = simhash.near_duplicates(docs.filter("doc_id is not null"), shingle=3)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: that with the smallest doc_id (nulls first).
+
+    Rows are told apart by a number of their own, so of rows that share an id only near-duplicates go.
+    """
+    rows = stored(docs.withColumn("_row", F.struct("doc_id", F.monotonically_increasing_id().alias("nth"))), "numbered-documents")
+    groups = simhash.near_duplicates(rows, shingle=3, key="_row")
+    others = groups.filter("_row.nth <> component_id.nth").select("_row.nth")
+    return rows.withColumn("nth", F.col("_row.nth")).join(others, "nth", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
