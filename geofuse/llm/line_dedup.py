@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from geofuse.llm.frames import stored
 
 PASSAGE_WORDS = 50
+#: Low bits of a piece's mark that hold its place in the text, counted in words; the others are of its hash.
+PLACE_BITS = 24
 #: Before the white space that follows a sentence.
 SENTENCE_END = r"""(?= )(?<=[.!?]["'”’)]?)"""
 
@@ -39,7 +41,7 @@ def _piece(text: Column, place: Column) -> Column:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """(_doc, g, first, last, low): hash, places and fingerprint (a piece's hash and place) of each window."""
+    """(_doc, g, first, last, low): hash, places and fingerprint of each window, which also tells its place."""
     cut = F.transform(F.split("text", "\n"), lambda x, i: F.transform(F.split(x, SENTENCE_END), lambda s, k: _piece(F.trim(s), _place(i, k))))
     pieces = F.filter(F.flatten(cut), lambda x: x["h"] != F.xxhash64(F.lit("")))
     whole = docs.select("_doc", pieces.alias("pieces")).dropDuplicates(["_doc"])
@@ -47,11 +49,12 @@ def _windows(docs: DataFrame) -> DataFrame:
     of_doc = Window.partitionBy("_doc")
     each = whole.select("_doc", F.explode("pieces").alias("x")).select("_doc", "x.*")
     each = each.withColumn("end", F.sum("words").over(of_doc.orderBy("place"))).withColumn("start", F.col("end") - F.col("words"))
+    each = each.withColumn("mark", F.col("h").bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(F.col("end").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))))
     ahead = of_doc.orderBy("start").rangeBetween(0, PASSAGE_WORDS - 1)
     behind = of_doc.orderBy("end").rangeBetween(1 - PASSAGE_WORDS, 0)
 
     def window(over, enough: Column) -> Column:
-        made = F.struct(F.xxhash64(F.collect_list("h").over(over)).alias("g"), F.min("place").over(over).alias("first"), F.max("place").over(over).alias("last"), F.min(F.struct("h", "place")).over(over).alias("low"))
+        made = F.struct(F.xxhash64(F.collect_list("h").over(over)).alias("g"), F.min("place").over(over).alias("first"), F.max("place").over(over).alias("last"), F.min("mark").over(over).alias("low"))
         return F.when(enough, made)
 
     from_here = window(ahead, F.sum("words").over(ahead) >= PASSAGE_WORDS)
@@ -67,10 +70,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     docs: _doc, a struct without null that orders the documents, and text.
     """
     windows = stored(_windows(docs), "windows")
-    at = F.struct("_doc", "low.place")
-    selected = windows.groupBy(F.col("low.h").alias("print")).agg(F.min(at).alias("one"), F.max(at).alias("other"))
-    often = stored(selected.filter("one < other").select("print"), "repeated-prints")
-    again = stored(windows.withColumn("print", F.col("low.h")).join(often, "print", "left_semi").select("_doc", "g", "first", "last"), "repeated-places")
+    at, fingerprint = F.xxhash64("_doc", "low"), F.shiftright("low", PLACE_BITS).alias("fingerprint")
+    selected = windows.groupBy(fingerprint).agg(F.min(at).alias("one"), F.max(at).alias("other"))
+    often = stored(selected.filter("one <> other").select("fingerprint"), "repeated-fingerprints")
+    again = stored(windows.select("*", fingerprint).join(often, "fingerprint", "left_semi").select("_doc", "g", "first", "last"), "repeated-places")
     place = F.struct("_doc", "first")
     firsts = stored(again.groupBy("g").agg(F.min(place).alias("earliest")), "first-places")
     later = again.join(firsts, "g").filter(place > F.col("earliest")).select("_doc", "first", "last")

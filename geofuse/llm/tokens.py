@@ -21,7 +21,7 @@ BATCH_BYTES = 8 << 20
 #: Distinct words whose ids a worker keeps between batches (about 200 bytes each).
 KEPT_WORDS = 300_000
 #: Distinct chunks whose ids a worker keeps (about 120 bytes each).
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 400_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -206,7 +206,7 @@ class PieceTokenizer:
 
 def ended_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
     """The ids of each text, with end_id after them; null texts count as empty."""
-    for _, part in text_slices(texts):
+    for _, part in text_slices(texts, 4 << 20):
         counts, ids = byte_tokenizer(path).encode(part)
         ends = np.cumsum(counts)
         yield from np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
