@@ -87,6 +87,10 @@ def telemetry_invariants(spark: SparkSession, base: str) -> DataFrame:
     return TM.telemetry_invariants(T.app_logs(spark, base), T.job_log(spark, base))
 
 
+def usage_report(spark: SparkSession, base: str) -> DataFrame:
+    return TM.usage_report(T.job_log(spark, base), T.app_logs(spark, base))
+
+
 def bench_throughput(spark: SparkSession, base: str) -> DataFrame:
     return B.throughput(T.codec_timings(spark, base))
 

@@ -252,3 +252,22 @@ LATEST_RUN_PER_APPROACH_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY approach ORDER BY run_at DESC, elapsed_s DESC NULLS LAST) AS rn "
     "FROM codec_timings) WHERE rn = 1"
 )
+
+USAGE_REPORT_SQL = """
+WITH jobs AS (SELECT DISTINCT * FROM job_log),
+told AS (
+  SELECT message->>'$.job_id' AS job_id, message->'$.tier_counts' AS counts,
+    row_number() OVER (PARTITION BY message->>'$.job_id' ORDER BY logged_at DESC, log_id DESC) AS nth
+  FROM (SELECT logged_at, log_id, message::JSON AS message FROM app_logs WHERE level = 'TELEMETRY' AND json_valid(message))),
+tiers AS (SELECT job_id, counts, unnest(json_keys(counts)) AS tier FROM told WHERE nth = 1),
+hits AS (
+  SELECT job_id, sum(n) FILTER (tier IN ('T0', 'None')) AS t0, sum(n) FILTER (tier = 'T1') AS t1, sum(n) FILTER (tier = 'T2') AS t2,
+    sum(n) FILTER (tier = 'T3') AS t3, sum(n) FILTER (tier NOT IN ('T0', 'None', 'T1', 'T2', 'T3')) AS other
+  FROM (SELECT job_id, tier, CAST(counts->>tier AS BIGINT) AS n FROM tiers) GROUP BY job_id)
+SELECT CAST(date_trunc('month', run_dt) AS DATE) AS month, operation, count(*) AS jobs, count(*) FILTER (status = 'FAILED') AS failed,
+  coalesce(sum(rows_in) FILTER (status = 'SUCCESS'), 0)::BIGINT AS rows_in, coalesce(sum(rows_matched) FILTER (status = 'SUCCESS'), 0)::BIGINT AS rows_matched,
+  coalesce(sum(rows_out) FILTER (status = 'SUCCESS'), 0)::BIGINT AS rows_out, coalesce(sum(runtime_s), 0)::DECIMAL(20,2) AS runtime_s,
+  coalesce(sum(t0) FILTER (status = 'SUCCESS'), 0)::BIGINT AS hits_t0, coalesce(sum(t1) FILTER (status = 'SUCCESS'), 0)::BIGINT AS hits_t1,
+  coalesce(sum(t2) FILTER (status = 'SUCCESS'), 0)::BIGINT AS hits_t2, coalesce(sum(t3) FILTER (status = 'SUCCESS'), 0)::BIGINT AS hits_t3,
+  coalesce(sum(other) FILTER (status = 'SUCCESS'), 0)::BIGINT AS hits_other
+FROM jobs LEFT JOIN hits USING (job_id) GROUP BY ALL"""

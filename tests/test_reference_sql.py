@@ -35,6 +35,7 @@ CASES = [
     ("config_lookup", admin.config_lookup, R.CONFIG_LOOKUP_SQL),
     ("job_history", admin.job_history, R.JOB_HISTORY_SQL),
     ("recent_jobs", admin.recent_jobs, R.RECENT_JOBS_SQL),
+    ("usage_report", admin.usage_report, R.USAGE_REPORT_SQL),
     ("bench_throughput", admin.bench_throughput, R.BENCH_THROUGHPUT_SQL),
     ("bench_speedup", admin.bench_speedup, R.BENCH_SPEEDUP_SQL),
     ("latest_run_per_approach", admin.latest_run_per_approach, R.LATEST_RUN_PER_APPROACH_SQL),
