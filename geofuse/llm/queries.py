@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geofuse.llm import extraction, line_dedup, packing, phrases, pieces, quality, sharding, simhash, token_files, toxicity, vector_search
-from geofuse.llm.frames import share_package
+from geofuse.llm.frames import share_package, stored
 from geofuse.llm.tokens import tokenizer_file
 
 SEQUENCE = 2048
@@ -19,7 +19,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     cut = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, capacity=SEQUENCE)
-    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+    # Stored first, or each task would keep a second Python worker while it encodes.
+    pieces = stored(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    return packing.pack(pieces, SEQUENCE)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

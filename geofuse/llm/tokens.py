@@ -126,8 +126,8 @@ class ByteTokenizer:
         new = [c for c in chunks if c not in self.kept]
         if len(self.kept) + len(new) > KEPT_CHUNKS or len(self.ids) > 8 * KEPT_CHUNKS:
             self.kept, self.ids, self.sizes, new = {}, self.ids[:0], self.sizes[:0], chunks
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
+        for at in range(0, len(new), 8_000):
+            part = new[at : at + 8_000]
             sizes, ids = self._library(part)
             self.kept.update(zip(part, range(len(self.sizes), len(self.sizes) + len(part)), strict=True))
             self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids.astype(ID))
