@@ -204,3 +204,35 @@ def ipv4_blocks(low: Column | str, high: Column | str) -> Column:
         return F.array(block(first, first), block(end - 1, end))
 
     return F.array_compact(F.flatten(F.transform(size, split_off)))
+
+
+def next_hex(c: Column | str) -> Column:
+    """The hex value after this one, with as many digits; NULL after the last. Digits are upper-case."""
+    stem = F.rtrim(_col(c), F.lit("F"))
+    step = F.translate(F.right(stem, F.lit(1)), "0123456789ABCDE", "123456789ABCDEF")
+    return F.when(stem != "", F.rpad(F.concat(stem.substr(F.lit(1), F.length(stem) - 1), step), F.length(_col(c)), F.lit("0")))
+
+
+def previous_hex(c: Column | str) -> Column:
+    """The hex value before this one, with as many digits; NULL before the first. Digits are upper-case."""
+    stem = F.rtrim(_col(c), F.lit("0"))
+    step = F.translate(F.right(stem, F.lit(1)), "123456789ABCDEF", "0123456789ABCDE")
+    return F.when(stem != "", F.rpad(F.concat(stem.substr(F.lit(1), F.length(stem) - 1), step), F.length(_col(c)), F.lit("F")))
+
+
+def hex_to_ipv6(c: Column | str) -> Column:
+    """Eight groups of four lower-case digits for a value of 32 hex digits."""
+    return F.array_join(F.array(*(F.lower(F.substring(_col(c), at, 4)) for at in range(1, 33, 4))), ":")
+
+
+def repaired_ip(c: Column | str) -> Column:
+    """Address text without damage that leaves no doubt about the address; any other text as it is.
+
+    Of a forwarded list, the first address stays, since it names the client. White space around it goes, an
+    IPv4-mapped IPv6 address becomes its dotted quad, and decimal numbers lose leading zeros.
+    """
+    text = F.btrim(F.substring_index(_col(c), ",", 1), F.lit(" \t\r\n"))
+    value = ipv6_hex(text)
+    quad = long_to_ipv4(F.conv(F.right(value, F.lit(8)), 16, 10))
+    text = F.when(value.startswith("0" * 20 + "FFFF"), quad).otherwise(text)
+    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+){3}\z"), F.regexp_replace(text, r"(?<![0-9])0+(?=[0-9])", "")).otherwise(text)

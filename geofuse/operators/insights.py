@@ -15,7 +15,7 @@ from geofuse.sources.store import kept
 ASSIGNMENT = ["start_ip", "end_ip", "enc_location_id"]
 
 
-def _addresses(start_hex: Column, end_hex: Column) -> list[Column]:
+def range_size(start_hex: Column, end_hex: Column) -> list[Column]:
     """How many addresses lie between two 32-digit hex values, as two numbers of 64 bits, the higher one first."""
 
     def half(value: Column, at: int) -> Column:
@@ -25,25 +25,34 @@ def _addresses(start_hex: Column, end_hex: Column) -> list[Column]:
     return [F.when(low < 0, high - 1).otherwise(high), F.when(low < 0, low + F.lit(Decimal(2**64))).otherwise(low)]
 
 
-def one_location_per_event(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
-    """The newest version of each row_id with its best range, or NULLs without one.
+def newest_events(lookups: DataFrame) -> DataFrame:
+    """row_id, ip_address and event_ts of the newest version of each row_id."""
+    version = F.max(F.struct("received_at", "event_ts", "ip_address")).alias("x")
+    return kept(lookups.groupBy("row_id").agg(version).select("row_id", "x.ip_address", "x.event_ts"), "newest-events")
+
+
+def located(events: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
+    """Events with their best range, or NULLs without one.
 
     The newest build wins, then the range with the fewest addresses, then the smallest texts. The choice
     is made once for each address and day, as a minimum that is combined before the shuffle.
     """
-    version = F.max(F.struct("received_at", "event_ts", "ip_address")).alias("x")
-    newest = kept(lookups.groupBy("row_id").agg(version).select("row_id", "x.ip_address", "x.event_ts"), "newest-events")
-    keys = M.lookup_keys(newest)
+    keys = M.lookup_keys(events)
     v6 = M.v6_matches(keys, builds, build_dates, "ip_build").drop("lvl")
     found = M.v4_matches(keys, builds, build_dates, "ranges").unionByName(v6)
     ends = [F.lpad(F.coalesce(ipv4_hex(f"{end}_ip"), f"{end}_ip_int_hex"), 32, "0") for end in ("start", "end")]
-    high, low = _addresses(*ends)
+    high, low = range_size(*ends)
     order = [(-F.unix_date("build_dt")).alias("day"), high.alias("high"), low.alias("low"), *ASSIGNMENT, F.isnull("tier").alias("no_tier"), "tier", "build_dt"]
     best = found.groupBy(*M.KEY).agg(F.min(F.struct(*order)).alias("best"))
-    rows = M.with_event_date(newest).join(best, M.KEY, "left")
+    rows = M.with_event_date(events).join(best, M.KEY, "left")
     return rows.select("row_id", "ip_address", "event_ts", "best.build_dt", *(f"best.{c}" for c in ASSIGNMENT), "best.tier")
 
 
+def one_location_per_event(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
+    """The newest version of each row_id with its best range, or NULLs without one."""
+    return located(newest_events(lookups), builds, build_dates)
+
+
 def enrichment_latency_by_build(lookups: DataFrame, builds: DataFrame, build_dates: DataFrame) -> DataFrame:
     """For every build, when the first lookup that it matches arrived, and the seconds from build_dt to then."""
     keys = M.lookup_keys(lookups, F.min("received_at").alias("arrived"))
