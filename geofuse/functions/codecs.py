@@ -189,10 +189,15 @@ class Codec:
     stable_id: Callable[[Column, Column, Column, Column, Column], Column] = stable_id
 
 
-def standard_codec(spark: SparkSession, base_key: bytes, scheme_key: bytes) -> Codec:
-    base, scheme = secret(spark, base_key), secret(spark, scheme_key)
+def keyed_codec(open_id: Callable[[Column], Column], scheme_key: Column) -> Codec:
+    """The formats above, with tokens under a column of scheme keys."""
     return Codec(
-        open_id=lambda stored: decrypt_id(stored, base),
-        make_token=lambda plain, seconds, client: encode_token(plain, seconds, client, scheme),
-        open_token=lambda token: decode_token(token, scheme),
+        open_id=open_id,
+        make_token=lambda plain, seconds, client: encode_token(plain, seconds, client, scheme_key),
+        open_token=lambda token: decode_token(token, scheme_key),
     )
+
+
+def standard_codec(spark: SparkSession, base_key: bytes, scheme_key: bytes) -> Codec:
+    base = secret(spark, base_key)
+    return keyed_codec(lambda stored: decrypt_id(stored, base), secret(spark, scheme_key))

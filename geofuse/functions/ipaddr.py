@@ -225,14 +225,18 @@ def hex_to_ipv6(c: Column | str) -> Column:
     return F.array_join(F.array(*(F.lower(F.substring(_col(c), at, 4)) for at in range(1, 33, 4))), ":")
 
 
-def repaired_ip(c: Column | str) -> Column:
-    """Address text without damage that leaves no doubt about the address; any other text as it is.
+#: What address text holds if with_repaired_ip may change it.
+DAMAGED_RE = r"(?i)[, \t\r\n]|\b0[0-9]|ffff"
+
+
+def with_repaired_ip(df, src: str, out: str):
+    """df plus column `out`: address text without damage that leaves no doubt about the address, other text as it is.
 
     Of a forwarded list, the first address stays, since it names the client. White space around it goes, an
     IPv4-mapped IPv6 address becomes its dotted quad, and decimal numbers lose leading zeros.
     """
-    text = F.btrim(F.substring_index(_col(c), ",", 1), F.lit(" \t\r\n"))
-    value = ipv6_hex(text)
+    text, value = F.col("_text"), F.col("_value")
+    df = with_ipv6_hex(df.withColumn("_text", F.btrim(F.substring_index(src, ",", 1), F.lit(" \t\r\n"))), "_text", "_value")
     quad = long_to_ipv4(F.conv(F.right(value, F.lit(8)), 16, 10))
-    text = F.when(value.startswith("0" * 20 + "FFFF"), quad).otherwise(text)
-    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+){3}\z"), F.regexp_replace(text, r"(?<![0-9])0+(?=[0-9])", "")).otherwise(text)
+    plain = F.when(text.rlike(r"\A[0-9]+(\.[0-9]+){3}\z"), F.regexp_replace(text, r"(?<![0-9])0+(?=[0-9])", "")).otherwise(text)
+    return df.withColumn(out, F.when(value.startswith("0" * 20 + "FFFF"), quad).otherwise(plain)).drop("_text", "_value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geofuse.functions.ipaddr import repaired_ip, with_ipv6_hex
+from geofuse.functions.ipaddr import DAMAGED_RE, with_ipv6_hex, with_repaired_ip
 from geofuse.operators import match as M
 from geofuse.sources.store import kept
 
@@ -18,8 +18,8 @@ def recover_lookups(lookups: DataFrame, builds: DataFrame, build_dates: DataFram
     Only addresses that the repair changes are matched again, each once a day however many lookups have it.
     """
     keys = M.lookup_keys(lookups)
-    fixed = keys.filter(F.col("event_date").isNotNull()).withColumn("repaired_ip", repaired_ip("ip_address")).filter("repaired_ip <> ip_address")
-    fixed = kept(fixed.select(*M.KEY, "repaired_ip", "_v6", "n"), "repaired-keys")
+    damaged = keys.filter(F.col("event_date").isNotNull() & F.col("ip_address").rlike(DAMAGED_RE))
+    fixed = kept(with_repaired_ip(damaged, "ip_address", "repaired_ip"), "repaired-keys").filter("repaired_ip <> ip_address")
     # Of these, only IPv4-mapped addresses can have matched as they were.
     before = M.all_matches(fixed, builds, build_dates, "ip_build").select(*M.KEY).distinct()
     fixed = fixed.join(before, M.KEY, "left_anti").drop("_v6")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from geofuse.operators import dictionary as D
 from geofuse.operators import insights as I
 from geofuse.operators import match as M
+from geofuse.operators import networks as N
 from geofuse.operators import profile as P
+from geofuse.operators import recovery
 from geofuse.operators import views as V
 from geofuse.sources import tables as T
 
@@ -60,6 +62,16 @@ def location_reach(spark: SparkSession, base: str) -> DataFrame:
     return I.location_reach(*_three(spark, base))
 
 
+def recover_lookups(spark: SparkSession, base: str) -> DataFrame:
+    """Matches that lookups with damaged addresses gain once these are repaired."""
+    return recovery.recover_lookups(*_three(spark, base))
+
+
+def export_networks(spark: SparkSession, base: str) -> DataFrame:
+    """Every build as the fewest networks with one location each."""
+    return N.export_networks(T.ip_builds(spark, base), T.build_dates(spark, base))
+
+
 def dictionary_intervals(spark: SparkSession, base: str) -> DataFrame:
     """The weekly dictionaries as a history of each range's locations."""
     return I.dictionary_intervals(T.ip_builds(spark, base))

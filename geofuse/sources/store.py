@@ -54,9 +54,9 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write df as the new current version of the table; returns the version folder."""
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+def replace(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+    """Write df as the new current version of the table; returns the version folder, whose name ends with the tag if any."""
+    version = "-".join(filter(None, [f"v{int(time.time() * 1000):015d}", uuid.uuid4().hex[:12], tag]))
     path = f"{root.rstrip('/')}/{name}/{version}"
     w = df.write.mode("errorifexists")
     if partition_by:

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from geofuse.functions.ipaddr import next_hex, previous_hex, repaired_ip
+from geofuse.functions.ipaddr import next_hex, previous_hex, with_repaired_ip
 from geofuse.operators.networks import export_networks
 from geofuse.operators.recovery import recover_lookups
 from geofuse.sources.tables import DICTIONARY_COLUMNS
@@ -94,7 +94,7 @@ def test_repaired_addresses(spark):
         "0:0:0:0:0:ffff:0a00:0007\n": "10.0.0.7", "2001:db8::1 ": "2001:db8::1", "10.0.0": "10.0.0", "": "", ",10.0.0.7": "", "::ffff:1:2:3": "::ffff:1:2:3", None: None,
     }
     rows = spark.createDataFrame([(t,) for t in texts], "ip string")
-    assert {r.ip: r.fixed for r in rows.select("ip", repaired_ip("ip").alias("fixed")).collect()} == texts
+    assert {r.ip: r.fixed for r in with_repaired_ip(rows, "ip", "fixed").collect()} == texts
 
 
 def test_recovered_lookups_had_no_match_before(spark):
