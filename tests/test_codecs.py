@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from geofuse.functions import codecs as C
+from geofuse.operators import codec_jobs as CJ
 
 KEY = bytes.fromhex("00112233445566778899aabbccddeeff")
 OTHER = bytes.fromhex("0f1e2d3c4b5a69788796a5b4c3d2e1f0")
@@ -86,3 +87,15 @@ def test_poly_hash_matches_python(spark):
     vals = ["31F24ZE1W1YX58K2R1139", "SHORT", "ÄÖÜ", "A" * 30]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     assert [r[0] for r in df.select(C.poly_hash("v", key_str)).collect()] == [py(v) for v in vals]
+
+
+def test_only_padded_text_of_the_alphabet_is_read(spark):
+    df = spark.createDataFrame([("YWI~",), ("YWI",), ("YW I~",), ("YWI~\n",), ("YWI~YWI~",), ("Y?I~",), ("-_-_",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(C.from_b64url(F.col("t"))).collect()] == [b"ab", None, None, None, None, None, b"\xfb\xff\xbf", b"", None]
+
+
+def test_each_id_and_token_is_decrypted_once(spark):
+    ids = spark.range(3).select(F.col("id").cast("string").alias("enc_location_id"), F.col("id").alias("ts"))
+    tokens = CJ.encode_tokens(ids, KEY, SCHEME, 11)
+    for df in (tokens, CJ.decode_tokens(ids.withColumn("tx_token", F.col("enc_location_id")), SCHEME)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("aesDecrypt") == 1
