@@ -2,7 +2,8 @@
 
 Each batch writes the located events it brought, and then all visits of their locations anew, each to a folder of its own that
 a replay replaces. A location's current visits are those of the last batch that touched it, so visits that a late
-event extended or joined don't show any more. A batch reads the events of its locations, not those of others.
+event extended or joined don't show any more. A batch also reads the events of other locations, which costs less
+than to sort them out first.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ def start_visits(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         located = enrich_batch(batch, builds, build_dates).filter("enc_location_id <> ''")
-        own = store.replace_partition(located.select("enc_location_id", "row_id", "event_ts").distinct(), f"{out}/events", "batch_id", batch_id)
-        earlier = batch.sparkSession.read.schema(EVENTS).parquet(f"{out}/events").filter(F.col("batch_id") < batch_id).drop("batch_id")
-        known = earlier.join(own.select("enc_location_id").distinct(), "enc_location_id", "left_semi")
-        store.replace_partition(location_visits(known.unionByName(own)), f"{out}/visits", "batch_id", batch_id)
+        store.replace_partition(located.select("enc_location_id", "row_id", "event_ts"), f"{out}/events", "batch_id", batch_id)
+        known = batch.sparkSession.read.schema(EVENTS).parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id)
+        store.replace_partition(location_visits(known, of=F.col("batch_id") == batch_id), f"{out}/visits", "batch_id", batch_id)
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

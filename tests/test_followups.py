@@ -125,6 +125,11 @@ def test_visits_equal_brute_force(spark):
     events += [("c", n, start + dt.timedelta(minutes=30 * n)) for n in range(5)] + events[:9]
     rows = spark.createDataFrame(events, "enc_location_id string, row_id bigint, event_ts timestamp_ntz")
     assert {tuple(r) for r in location_visits(rows).collect()} == slow_visits(events)
+    for share in (0.2, 2.0):  # some locations are busy, none is
+        assert {tuple(r) for r in location_visits(rows, share=share).collect()} == slow_visits(events)
+        asked = location_visits(rows, of=F.col("row_id") == 59, share=share).collect()
+        places = {p for p, i, _ in events if i == 59}
+        assert {tuple(r) for r in asked} == {v for v in slow_visits(events) if v[0] in places}
 
 
 def test_late_lookups_join_visits(spark, tables):
