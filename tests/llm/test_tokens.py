@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from geofuse.llm import packing, pieces, token_files
-from geofuse.llm.tokens import ID, byte_tokenizer, piece_tokenizer, tokenizer_file
+from geofuse.llm.tokens import ID, ByteTokenizer, byte_tokenizer, piece_tokenizer, tokenizer_file
 
 ODD = list(" \n\t ab.,'s'll1٣é▁ 　\x1c漢😀") + ["  ", " the", "don't", "\n\n", "▁▁", "<|endoftext|>", "<s>", "\x85", "ﬁ", "\xa0", "\u2003", "\u3000", "\u1680", "é", "à", "\x1f", "\u200b"]
 # Made-up documents: null and empty texts, a repeated row, a null id and a text longer than a window.
@@ -118,3 +120,16 @@ def test_files_hold_documents_in_order(spark, documents):
     assert [r.start for r in rows] == [0, *np.cumsum([len(r.ids) // 4 for r in rows])[:-1]]
     texts = {i: t for i, t in ROWS}
     assert all(np.frombuffer(r.ids, ID).tolist() == [*byte_ids(path, [texts[r.doc_id] or ""])[0], 2] for r in rows)
+
+
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    # Made-up words of four letters, nearly half a million of them.
+    words = ["".join(w) for w in itertools.product(string.ascii_lowercase, repeat=4)]
+    texts = [pa.array([" ".join(words[at : at + 60_000])]) for at in range(0, len(words), 60_000)]
+    tokenizer, sent = ByteTokenizer(tokenizer_file("byte_bpe_50k.json")), []
+    library = ByteTokenizer._library
+    monkeypatch.setattr(ByteTokenizer, "_library", lambda self, *chunks: sent.append(sum(map(len, chunks))) or library(self, *chunks))
+    first = [tokenizer.encode(t)[1].tolist() for t in texts]
+    once = sum(sent)
+    assert [tokenizer.encode(t)[1].tolist() for t in texts] == first
+    assert sum(sent) == once > 400_000
