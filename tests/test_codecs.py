@@ -45,6 +45,15 @@ def test_stored_id_round_trip_and_layout(spark):
         assert "\n" not in r.enc and "=" not in r.enc
 
 
+def test_base64url_of_every_byte(spark):
+    raw = bytes(range(256)) + b"\xff"
+    df = spark.createDataFrame([(bytearray(raw),)], "raw binary").withColumn("text", C.b64url(F.col("raw")))
+    back = df.select("text", C.from_b64url(F.col("text")).alias("back"))
+    assert tuple(back.first()) == (base64.urlsafe_b64encode(raw).decode().replace("=", "~"), raw)
+    # translate() looks at each character by itself, which is slow for long tokens.
+    assert "translate(" not in back._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_decrypt_rejects_garbage(spark):
     df = spark.createDataFrame([("not base64!",), ("abcd",), ("",)], "enc string")
     assert [r[0] for r in df.select(C.decrypt_id("enc", KEY)).collect()] == [None, None, None]
