@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 
 from geofuse.llm import phrases
@@ -52,3 +54,15 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, least, inside, top):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_edges_of_a_slice_leave_in_parts(spark):
+    docs, groups = MagicMock(), 64
+    phrases.phrase_counts(docs, [], 1, groups)
+    send = docs.mapInArrow.call_args.args[0]
+    text = " ".join(f"w{k % 997} v{k % 991}" for k in range(5000))
+    sent = list(send(iter([pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})])))
+    assert max(len(batch) for batch in sent) <= groups // phrases.PARTS
+    lines = [pa.decompress(edges, size, "zstd", asbytes=True) for batch in sent for size, edges in zip(*batch.select(["size", "edges"]).to_pydict().values(), strict=True)]
+    assert sum(int(line.rsplit(b"\t", 1)[1]) for line in b"".join(lines).splitlines()) == 9999
+    assert len({group for batch in sent for group in batch["group"].to_pylist()}) == sum(map(len, sent))
